@@ -82,13 +82,27 @@ def load_dataset(
     drop_rows: int | None = None,
     count_stored: bool = True,
 ) -> LoadReport:
-    """Load one dataset of one drop: replace a dimension, upsert a fact.
+    """Load one dataset of one drop from a landing folder."""
+    raw = landing.drop(ds, file_date)
+    return load_rows(wh, ds, raw, file_date, data_source, load_time, drop_rows, count_stored)
+
+
+def load_rows(
+    wh: Warehouse,
+    ds: D.Dataset,
+    raw: DataFrame,
+    file_date: str,
+    data_source: str = DEFAULT_SOURCE,
+    load_time: dt.datetime | None = None,
+    drop_rows: int | None = None,
+    count_stored: bool = True,
+) -> LoadReport:
+    """Load one drop's raw rows: replace a dimension, upsert a fact.
 
     A fact drop whose keys conflict is rejected and leaves the table as it was.
     """
     load_time = load_time or X.utc_now()
     declare_processed(wh)
-    raw = landing.drop(ds, file_date)
     drop_rows = raw.count() if drop_rows is None else drop_rows
     processed = to_processed(ds, clean_drop(ds, raw), data_source, file_date, load_time)
     status, touched = "loaded", []
