@@ -131,14 +131,13 @@ def raw_layer_tables(spark: SparkSession, landing: Landing, database: str) -> Da
             readers.external_table(spark, name, ds.landing_schema, landing.path(ds), "parquet")
             drop = F.col("file_date")
         elif isinstance(landing, TextLanding):
-            glob = ds.text_path if "." in ds.text_path else f"{ds.text_path}/*"
-            opts = {"recursiveFileLookup": "true", "pathGlobFilter": glob.split("/")[-1]}
+            # Every dated folder's file (or folder of parts) for this dataset.
+            location = f"{landing.root}/*/{ds.text_path}"
             if ds.text_format == "csv":
-                readers.external_csv_table(spark, name, ds.raw_schema, landing.root,
-                                           header=ds.text_path.endswith(".csv"), **opts)
+                readers.external_csv_table(spark, name, ds.raw_schema, location, header=ds.text_path.endswith(".csv"))
             else:
-                readers.external_json_table(spark, name, ds.raw_schema, landing.root,
-                                            multiline=ds.text_options.get("multiLine") == "true", **opts)
+                readers.external_json_table(spark, name, ds.raw_schema, location,
+                                            multiline=ds.text_options.get("multiLine") == "true")
             drop = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)
         else:
             raise TypeError(type(landing))

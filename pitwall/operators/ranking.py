@@ -46,7 +46,7 @@ def rank(
     quantiles = [i / buckets for i in range(1, buckets)]
     if partition:
         bounds = df.groupBy(*partition).agg(F.percentile_approx(key, quantiles, 10000).alias("__bounds"))
-        with_bounds = df.join(bounds, list(partition), "left")
+        with_bounds = _join_null_safe(df, bounds, partition)
         bounds_col = F.col("__bounds")
     else:
         # At most `buckets - 1` values reach the driver, whatever the row count.
@@ -69,12 +69,22 @@ def rank(
     within = Window.partitionBy(*partition, _BUCKET).orderBy(*order_cols)
     ranked = tagged.withColumn(alias, F.rank().over(within))
     return (
-        ranked.join(offsets, [*partition, _BUCKET], "left")
+        _join_null_safe(ranked, offsets, [*partition, _BUCKET])
         .withColumn(alias, (F.col(alias) + F.col(_OFFSET)).cast("int"))
         .drop(_BUCKET, _OFFSET)
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on keys where NULL matches NULL (a NULL group is a group too)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])
+
+
 def top_k_with_ties(ranked: DataFrame, rank_col: str, k: int) -> DataFrame:
     """Rows ranked ``<= k``; ties at the boundary can return more than k rows."""
     return ranked.filter(F.col(rank_col) <= k)

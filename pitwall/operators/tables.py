@@ -74,7 +74,11 @@ class Warehouse:
         full = schema
         if part and part not in schema.fieldNames():
             full = T.StructType(schema.fields + [T.StructField(part, T.IntegerType())])
-        df = self.spark.read.schema(full).parquet(path)
+        if not fs.exists(self.spark, path):
+            # A table no load has created yet (its first drop was rejected) is empty.
+            df = self.spark.createDataFrame([], full)
+        else:
+            df = self.spark.read.schema(full).parquet(path)
         # Partition columns come back last; restore the declared order.
         names = full.fieldNames() if with_partition_column else schema.fieldNames()
         return df.select(*names)
