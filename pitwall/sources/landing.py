@@ -32,6 +32,7 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._dates: list[str] | None = None
 
     def table(self, ds: Dataset) -> DataFrame:  # pragma: no cover - interface
         raise NotImplementedError
@@ -68,6 +69,11 @@ class ParquetLanding(Landing):
         return readers.scan_parquet(self.spark, self.path(ds), ds.landing_schema)
 
     def dates(self) -> list[str]:
+        if self._dates is None:
+            self._dates = self._scan_dates()
+        return list(self._dates)
+
+    def _scan_dates(self) -> list[str]:
         # One row per (dataset, date) after partial aggregation, so the
         # collected list is bounded by the number of weekly drops.
         frames = [self.table(ds).select("file_date").distinct() for ds in ALL if fs.exists(self.spark, self.path(ds))]
