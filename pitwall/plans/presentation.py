@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall.sources.schemas import schema
 
