@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import ASCII_SPACE, ascii_lower, row_key
+from pitwall.llm.common import ASCII_SPACE, ascii_lower, row_key, staged
 
 #: The digest of line deduplication over a table ``documents``, for thresholds of 10 documents and one character.
 DIGEST_SQL = r"""
@@ -62,7 +62,7 @@ def mark_repeated_lines(
     dropped = (
         keyed.select("key", F.posexplode("hashes").alias("pos", "hash"))
         .where(F.col("hash.n") >= min_chars)
-        .join(frequent, "hash", "left_semi")
+        .join(staged(frequent, "frequent-lines"), "hash", "left_semi")
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("pos")).alias("dropped"))
     )

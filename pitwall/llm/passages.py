@@ -285,14 +285,20 @@ def repeated_edges(docs: DataFrame, length: int = 200, together: int = TOGETHER)
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, mixed = sets.value
         for batch in batches:
-            for a, b, text in batch[["a", "b", "text"]].itertuples(index=False):
+            parts, held = [], []
+            for row, text in enumerate(batch["text"]):
                 data = text.encode("utf-8", "replace")
-                for start, count, before, gram, whole in runs(data, length):
-                    kept = _in_set(common, gram)
-                    start, count, gram = start[kept], count[kept], gram[kept]
+                for run in runs(data, length):
+                    kept = _in_set(common, run[3])
+                    start, count, before, gram, whole = (x[kept] for x in run)
                     close = _in_set(mixed, gram)
-                    held = [data[s : s + n + length - 1] if look else None for s, n, look in zip(start.tolist(), count.tolist(), close.tolist(), strict=True)]
-                    yield pd.DataFrame({"a": a, "b": b, "start": start, "count": count, "before": before[kept], "gram": gram, "context": whole[kept], "bytes": pd.Series(held, dtype=object)})
+                    held += [data[s : s + n + length - 1] if look else None for s, n, look in zip(start.tolist(), count.tolist(), close.tolist(), strict=True)]
+                    parts.append((np.full(len(start), row), start, count, before, gram, whole))
+            if held:
+                row, *columns = (np.concatenate(x) for x in zip(*parts, strict=True))
+                named = dict(zip(("start", "count", "before", "gram", "context"), columns, strict=True))
+                owner = {c: batch[c].to_numpy()[row] for c in ("a", "b")}
+                yield pd.DataFrame(owner | named | {"bytes": pd.Series(held, dtype=object)})
 
     found = staged(
         texts.select("key.*", "text").mapInPandas(candidates, "a long, b long, start long, count int, before int, gram long, context long, bytes binary"),
@@ -307,6 +313,8 @@ def repeated_edges(docs: DataFrame, length: int = 200, together: int = TOGETHER)
     parts = parts.unionByName(_count_large(contexts.where(F.col("kinds") > together), length))
     # A context that occurs twice is repeated as a whole, whatever parts of it others share.
     verdicts = parts.unionByName(twice).groupBy(same).agg(F.bool_or(F.col("repeated").isNull()).alias("all"), F.max("repeated").alias("repeated"))
+    # Read back from a table, so that a context in very many documents can be split when it is joined.
+    verdicts = staged(verdicts, "passage-verdicts")
     whole = F.array(F.lit(0), F.col("count") - 1)
     spans = F.transform(
         F.when(F.col("all"), whole).otherwise(F.col("repeated")),

@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` in hexadecimal and ``component_id``, its group's smallest id."""
     found = staged(near_duplicates(docs, **options), "simhash-groups")
-    least = found.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
+    least = staged(found.groupBy("cluster").agg(F.min("doc_id").alias("component_id")), "simhash-ids")
     hexadecimal = F.lpad(F.lower(F.hex("print")), 16, "0")
     return found.join(least, "cluster").select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
 
