@@ -69,8 +69,8 @@ RULES = {
 #: Each known sentence has one of these; a text without any needs no closer look.
 STEMS = "licen[sc]e|rights reserved|permission|redistribution|software"
 
-#: A sentence ends after a mark that white space follows.
-SENTENCE_END = r"(?<=[.!?;:])\s+"
+#: A sentence ends after a mark that white space follows, but for the abbreviations in company names.
+SENTENCE_END = r"(?<=[.!?;:])(?<!Inc\.)(?<!Corp\.)(?<!Ltd\.)(?<!Co\.)\s+"
 
 #: Line breaks that end a sentence in wrapped text: those at an empty line, and after a copyright line.
 PARAGRAPH_END = r"\n[ \t#*/;-]*\n|(?<=opyright[^\n]{1,200})\n"

@@ -123,9 +123,10 @@ def expected_work(group: list[int], mean: np.ndarray, n: int, allowed: int) -> f
 
 def allocate(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Partitions of bits, and how many may differ in each, for which the least work is expected."""
-    mean, best, least = np.diag(both) / max(1, n), [], np.inf
+    n = max(1, n)
+    mean, best, least = np.diag(both) / n, [], np.inf
     for parts in range(1, distance + 2):
-        groups = group_bits(both, max(1, n), parts)
+        groups = group_bits(both, n, parts)
         # By the sum of the allowances plus one so far: the least work, and the allowances that reach it.
         reached: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
         for group in groups:
