@@ -46,8 +46,11 @@ TOGETHER = 4000
 #: Suffixes that are sorted at once.
 BATCH = 1 << 18
 
+#: Runs that a task gathers before it hands them on.
+ROWS = 1 << 15
+
 #: Bits in the set of anchors that matter, as a power of two.
-SET_BITS = 26
+SET_BITS = 24
 
 BASE = 0x5851F42D4C957F2D
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -282,6 +285,12 @@ def repeated_edges(docs: DataFrame, length: int = 200, together: int = TOGETHER)
     context = docs.sparkSession.sparkContext
     sets = context.broadcast((_bit_set(grams), _bit_set(grams.where("mixed"))))
 
+    def gathered(batch: pd.DataFrame, parts: list[tuple[np.ndarray, ...]], held: list[bytes | None]) -> pd.DataFrame:
+        row, *columns = (np.concatenate(x) for x in zip(*parts, strict=True))
+        named = dict(zip(("start", "count", "before", "gram", "context"), columns, strict=True))
+        owner = {c: batch[c].to_numpy()[row] for c in ("a", "b")}
+        return pd.DataFrame(owner | named | {"bytes": pd.Series(held, dtype=object)})
+
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, mixed = sets.value
         for batch in batches:
@@ -294,11 +303,11 @@ def repeated_edges(docs: DataFrame, length: int = 200, together: int = TOGETHER)
                     close = _in_set(mixed, gram)
                     held += [data[s : s + n + length - 1] if look else None for s, n, look in zip(start.tolist(), count.tolist(), close.tolist(), strict=True)]
                     parts.append((np.full(len(start), row), start, count, before, gram, whole))
+                if len(held) > ROWS:
+                    yield gathered(batch, parts, held)
+                    parts, held = [], []
             if held:
-                row, *columns = (np.concatenate(x) for x in zip(*parts, strict=True))
-                named = dict(zip(("start", "count", "before", "gram", "context"), columns, strict=True))
-                owner = {c: batch[c].to_numpy()[row] for c in ("a", "b")}
-                yield pd.DataFrame(owner | named | {"bytes": pd.Series(held, dtype=object)})
+                yield gathered(batch, parts, held)
 
     found = staged(
         texts.select("key.*", "text").mapInPandas(candidates, "a long, b long, start long, count int, before int, gram long, context long, bytes binary"),
