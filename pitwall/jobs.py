@@ -302,6 +302,19 @@ def pit_stop_summary(spark, landing_dir) -> DataFrame:
     return reports.pit_stop_summary(_processed(spark, landing_dir, "pit_stops"))
 
 
+def lap_position_changes(spark, landing_dir) -> DataFrame:
+    return reports.lap_position_changes(_processed(spark, landing_dir, "lap_times"))
+
+
+def lap_gap_to_leader(spark, landing_dir) -> DataFrame:
+    return reports.lap_gap_to_leader(_processed(spark, landing_dir, "lap_times"))
+
+
+def pit_stop_strategy(spark, landing_dir) -> DataFrame:
+    wh = _wh(spark, landing_dir)
+    return reports.pit_stop_strategy(wh.read("processed", "pit_stops"), wh.read("processed", "lap_times"))
+
+
 def qualifying_to_finish(spark, landing_dir) -> DataFrame:
     wh = _wh(spark, landing_dir)
     return reports.qualifying_to_finish(wh.read("processed", "qualifying"), wh.read("processed", "results"))

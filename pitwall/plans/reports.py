@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import expressions as X
@@ -249,3 +249,43 @@ def race_results_preview(results: DataFrame, n: int = 20) -> DataFrame:
         .limit(n)
         .select("result_id", "race_id", "driver_id", "position", "points")
     )
+
+
+def lap_position_changes(lap_times: DataFrame) -> DataFrame:
+    """Places gained and lost between a driver's laps; laps without a position are passed over."""
+    earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    gained = F.last("position", ignorenulls=True).over(earlier) - F.col("position")
+    known_lap = F.when(F.col("position").isNotNull(), F.col("lap"))
+    return lap_times.withColumn("gained", F.coalesce(gained, F.lit(0))).groupBy("race_id", "driver_id").agg(
+        F.min_by("position", known_lap).alias("first_position"),
+        F.max_by("position", known_lap).alias("last_position"),
+        F.sum(F.greatest("gained", F.lit(0))).cast("long").alias("positions_gained"),
+        F.sum(F.greatest(-F.col("gained"), F.lit(0))).cast("long").alias("positions_lost"),
+    )
+
+
+def lap_gap_to_leader(lap_times: DataFrame) -> DataFrame:
+    """Race time after each lap and its distance from the least; unknown once a lap's time is missing."""
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = F.when(F.col("lap") >= 1, F.col("milliseconds").cast("long"))
+    complete = (F.col("lap") >= 1) & (F.count(timed).over(so_far) == F.col("lap"))
+    elapsed = lap_times.withColumn("elapsed_ms", F.when(complete, F.sum(timed).over(so_far)))
+    leader = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return elapsed.select("race_id", "driver_id", "lap", "elapsed_ms", (F.col("elapsed_ms") - leader).alias("gap_ms"))
+
+
+def pit_stop_strategy(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Stops and stint lengths per driver, in races whose stops were recorded; a stop ends the stint with its lap."""
+    keys = ["race_id", "driver_id"]
+    stops = pit_stops.groupBy(keys).agg(F.array_sort(F.collect_list("lap")).alias("stop_laps"))
+    laps = lap_times.groupBy(keys).agg(F.collect_list("lap").alias("laps"))
+    none = F.array().cast("array<int>")
+    drivers = stops.join(laps, keys, "full_outer").join(pit_stops.select("race_id").distinct(), "race_id", "left_semi")
+    drivers = drivers.select(*keys, F.coalesce("stop_laps", none).alias("stop_laps"), F.coalesce("laps", none).alias("laps"))
+    driven = F.transform("stop_laps", lambda stop: F.size(F.filter("laps", lambda lap: lap <= stop)).cast("long"))
+    ends = F.concat(F.array(F.lit(0).cast("long")), driven, F.array(F.size("laps").cast("long")))
+    return drivers.withColumn("ends", ends).select(
+        *keys,
+        F.size("stop_laps").cast("long").alias("stops"),
+        F.transform(F.sequence(F.lit(1), F.size("stop_laps") + 1), lambda i: F.get("ends", i) - F.get("ends", i - 1)).alias("stint_laps"),
+    )
