@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall import session
 from pitwall.operators import audit, changes, history, tables
-from pitwall.plans import build, ingest, presentation, refresh, reports
+from pitwall.plans import build, ingest, presentation, quarantine, refresh, reports
 from pitwall.sources import datasets as D
 from pitwall.sources import readers
 from pitwall.sources.landing import ParquetLanding
@@ -315,6 +316,22 @@ def pit_stop_strategy(spark, landing_dir) -> DataFrame:
     return reports.pit_stop_strategy(wh.read("processed", "pit_stops"), wh.read("processed", "lap_times"))
 
 
+def driver_season_points_progression(spark, landing_dir) -> DataFrame:
+    """Running points total per driver through each season, for title-race charts."""
+    wh = _wh(spark, landing_dir)
+    return reports.season_points_progression(wh.read("presentation", "race_results"), wh.read("processed", "races"))
+
+
+def standings_changes_by_drop(spark, landing_dir) -> DataFrame:
+    """What each weekly drop changed in the driver standings, late corrections included."""
+    return _presentation(spark, landing_dir, "standings_changes")
+
+
+def drop_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Check every drop before loading and set rows with conflicting keys aside."""
+    return quarantine.check_drops(build.landing(spark, landing_dir), session.new_run_folder(spark, "checked-drops"))
+
+
 def qualifying_to_finish(spark, landing_dir) -> DataFrame:
     wh = _wh(spark, landing_dir)
     return reports.qualifying_to_finish(wh.read("processed", "qualifying"), wh.read("processed", "results"))

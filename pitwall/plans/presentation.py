@@ -35,6 +35,10 @@ DRIVER_TEAM_STANDINGS_SCHEMA = schema(
 CONSTRUCTOR_STANDINGS_SCHEMA = schema(
     "race_year INT, team STRING, total_points DOUBLE, wins BIGINT, rank INT"
 )
+STANDINGS_CHANGES_SCHEMA = schema(
+    "file_date STRING, race_year INT, driver_name STRING, driver_nationality STRING, points_before DOUBLE, "
+    "points_after DOUBLE, wins_before BIGINT, wins_after BIGINT, rank_before INT, rank_after INT"
+)
 CALCULATED_SCHEMA = schema(
     "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
     "position INT, points DOUBLE, calculated_points INT, created_date TIMESTAMP, updated_date TIMESTAMP"
@@ -46,6 +50,7 @@ PRESENTATION = {
     "driver_team_standings": (DRIVER_TEAM_STANDINGS_SCHEMA, "race_year"),
     "constructor_standings": (CONSTRUCTOR_STANDINGS_SCHEMA, "race_year"),
     "calculated_race_results": (CALCULATED_SCHEMA, "race_year"),
+    "standings_changes": (STANDINGS_CHANGES_SCHEMA, "file_date"),
 }
 
 
@@ -137,13 +142,38 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
 
 
-def refresh_standings(wh: Warehouse, seasons: list) -> None:
-    """Recompute the given seasons from stored race results and replace them whole."""
+def standings_changes(before: DataFrame, after: DataFrame, file_date: str) -> DataFrame:
+    """Drivers whose season totals differ between two states of the driver standings.
+
+    A driver absent from a state has NULL values there.  Both states are grouped
+    together, which, unlike a join, treats NULL names and nationalities as equal.
+    """
+    both = before.withColumn("new", F.lit(False)).unionByName(after.withColumn("new", F.lit(True)))
+    state = F.struct("total_points", "wins", "rank")
+    paired = both.groupBy("race_year", "driver_name", "driver_nationality").agg(
+        F.max(F.when(~F.col("new"), state)).alias("before"), F.max(F.when(F.col("new"), state)).alias("after")
+    )
+    values = [("points", "total_points"), ("wins", "wins"), ("rank", "rank")]
+    return paired.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.lit(file_date).alias("file_date"), "race_year", "driver_name", "driver_nationality",
+        *[F.col(f"{side}.{name}").alias(f"{short}_{side}") for short, name in values for side in ("before", "after")],
+    )
+
+
+def refresh_standings(wh: Warehouse, seasons: list, file_date: str) -> None:
+    """Recompute the given seasons from stored race results and replace them whole.
+
+    What the drop changed in the driver standings is recorded first, so that a
+    rerun after a failure compares with the same earlier state.
+    """
     declare_presentation(wh)
     if not seasons:
         return
     # The literal season list prunes race_results to the touched partitions.
     season_rows = wh.read("presentation", "race_results").filter(F.col("race_year").isin(seasons))
+    before = wh.read("presentation", "driver_standings").filter(F.col("race_year").isin(seasons))
+    changes = standings_changes(before, driver_standings(season_rows), file_date)
+    overwrite_partitions(wh, "presentation", "standings_changes", changes, "file_date")
     for name, build in STANDINGS.items():
         overwrite_partitions(wh, "presentation", name, build(season_rows), "race_year")
 

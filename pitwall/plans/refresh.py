@@ -80,7 +80,7 @@ def refresh_date(
         seasons, rr_staged = outcome.source_partitions, outcome.source_rows
     except MergeConflict:
         rr_status = "rejected"
-    presentation.refresh_standings(wh, seasons)
+    presentation.refresh_standings(wh, seasons, file_date)
 
     calc = presentation.calculated_rows(results_d, drivers, constructors, races)
     calc_staged, calc_status = 0, "merged"

@@ -289,3 +289,16 @@ def pit_stop_strategy(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
         F.size("stop_laps").cast("long").alias("stops"),
         F.transform(F.sequence(F.lit(1), F.size("stop_laps") + 1), lambda i: F.get("ends", i) - F.get("ends", i - 1)).alias("stint_laps"),
     )
+
+
+def season_points_progression(race_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's points by race and their running total over the season, in order of rounds."""
+    driver = ["race_year", "driver_name", "driver_nationality"]
+    points = race_results.groupBy(*driver, "race_id").agg(F.sum("points").alias("race_points"))
+    rounds = races.groupBy("race_id").agg(F.min("round").alias("round"))
+    so_far = Window.partitionBy(driver).orderBy(F.asc_nulls_last("round"), "race_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return points.join(rounds, "race_id", "left").select(
+        *driver, "race_id", "round", "race_points", F.sum("race_points").over(so_far).alias("running_points")
+    )
