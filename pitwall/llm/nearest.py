@@ -5,8 +5,9 @@ component is kept as a bit, with two numbers to correct by.  From these, a query
 inner product with every vector is estimated, along with a bound on the error.
 Vectors whose bound allows them to be among the nearest are compared exactly.
 
-Every vector is indexed and every index row meets every query; queries go out in
-blocks of bounded size.  Each task returns its nearest few for each query.
+Every vector is indexed and every index row meets every query.  Queries go out in
+blocks of bounded size, each of which is answered and written before the next, so
+that the driver holds one block at most.  Each task returns its nearest few for each query.
 
 Vectors take no part if they are null or zero, hold a null, infinite or undefined
 component, or don't have the usual number of components.  A repeated id counts as
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import staged
+from pitwall.session import new_run_folder
 
 #: Queries that are sent to all tasks at once.
 BLOCK = 2048
@@ -122,14 +124,16 @@ class Search:
 
 def search(index: DataFrame, centre: np.ndarray, queries: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` nearest to each of ``queries`` (rows of the index): ``query_id``, ``rank``, ``vec_id``, ``score``."""
-    queries = queries.select("vec_id", "embedding")
+    spark, queries = index.sparkSession, queries.select("vec_id", "embedding")
     blocks = max(1, -(-queries.count() // BLOCK))
-    context, found = index.sparkSession.sparkContext, None
+    path, schema = new_run_folder(spark, "nearest"), "query_id long, rank int, vec_id long, score double"
+    spark.createDataFrame([], schema).write.parquet(path)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas().sort_values("vec_id")
         if part.empty:
             continue
-        sent = context.broadcast((part["vec_id"].to_numpy(), np.stack(part["embedding"].to_numpy())))
+        sent = spark.sparkContext.broadcast((part["vec_id"].to_numpy(), np.stack(part["embedding"].to_numpy())))
 
         def nearest(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             task = Search(*sent.value, centre, count)
@@ -138,9 +142,7 @@ def search(index: DataFrame, centre: np.ndarray, queries: DataFrame, count: int
                     task.add(batch.iloc[begin : begin + ROWS])
             yield task.result()
 
-        near = index.mapInPandas(nearest, "query_id long, vec_id long, score double")
-        found = near if found is None else found.unionByName(near)
-    if found is None:
-        found = index.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+        near = index.mapInPandas(nearest, "query_id long, vec_id long, score double").withColumn("rank", rank)
+        near.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+        sent.destroy()
+    return spark.read.schema(schema).parquet(path)
