@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import session
 from pitwall.operators import audit, changes, history, tables
-from pitwall.plans import build, ingest, presentation, quarantine, refresh, reports
+from pitwall.plans import build, ingest, presentation, quarantine, ratings, refresh, reports
 from pitwall.sources import datasets as D
 from pitwall.sources import readers
 from pitwall.sources.landing import ParquetLanding
@@ -322,6 +322,11 @@ def driver_season_points_progression(spark, landing_dir) -> DataFrame:
     return reports.season_points_progression(wh.read("presentation", "race_results"), wh.read("processed", "races"))
 
 
+def driver_network_rating(spark, landing_dir) -> DataFrame:
+    """All drivers rated across eras by whom they beat."""
+    return ratings.driver_network_rating(_processed(spark, landing_dir, "results"))
+
+
 def standings_changes_by_drop(spark, landing_dir) -> DataFrame:
     """What each weekly drop changed in the driver standings, late corrections included."""
     return _presentation(spark, landing_dir, "standings_changes")
