@@ -72,8 +72,11 @@ STEMS = "licen[sc]e|rights reserved|permission|redistribution|software"
 #: A sentence ends after a mark that white space follows, but for the abbreviations in company names.
 SENTENCE_END = r"(?<=[.!?;:])(?<!Inc\.)(?<!Corp\.)(?<!Ltd\.)(?<!Co\.)\s+"
 
-#: Line breaks that end a sentence in wrapped text: those at an empty line, and after a copyright line.
-PARAGRAPH_END = r"\n[ \t#*/;-]*\n|(?<=opyright[^\n]{1,200})\n"
+#: In wrapped text, an empty line ends a sentence.
+PARAGRAPH_END = r"\n[ \t#*/;-]*\n"
+
+#: So does the line break after a copyright statement: one with a year or sign, or a line that starts with it and a name.
+COPYRIGHT_LINE = r"(?m)^([^\n]*(?i:copyright)[ \t]*(?:\([cC]\)|©|[0-9]{4})[^\n]*|[ \t#*/;-]*Copyright[ \t]+(?:\p{Lu}|by )[^\n]*)\n"
 
 
 def normalised(sentence: str) -> str:
@@ -108,7 +111,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per document: ``doc_id``, ``licenses`` (each once) and ``sentences``, the known ones found."""
     text = F.col(text_col)
     # Comment signs at the start of a line aren't part of a sentence that goes on there.
-    joined = F.regexp_replace(F.regexp_replace(text, PARAGRAPH_END, ".\n"), r"\s*\n[\s#*/;-]*", " ")
+    ended = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, "$1.\n"), PARAGRAPH_END, ".\n")
+    joined = F.regexp_replace(ended, r"\s*\n[\s#*/;-]*", " ")
     by_line = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.split(line, SENTENCE_END)))
     worth = F.coalesce(F.lower(text).rlike(STEMS), F.lit(False))
     none = F.array().cast("array<string>")

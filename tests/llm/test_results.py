@@ -169,6 +169,43 @@ def test_licences_in_full_and_in_short(spark):
     assert found == {0: ["MIT"], 1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["MIT"], 4: []}
 
 
+def test_licences_with_their_usual_line_breaks(spark):
+    # The copyright holders are made up for the test.
+    mit = """MIT License
+
+Copyright (c) 2020 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    bsd2 = """Copyright Ann Example
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    bsd3 = bsd2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    docs = spark.createDataFrame(list(enumerate([mit, bsd2, bsd3])), "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"]}
+
+
 def test_known_sentences_pass_the_first_look():
     import re
 
