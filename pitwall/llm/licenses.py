@@ -67,16 +67,20 @@ RULES = {
 }
 
 #: Each known sentence has one of these; a text without any needs no closer look.
-STEMS = "licen[sc]e|rights reserved|permission|redistribution|software"
+STEMS = r"licen[sc]e|rights\W+reserved|permission|redistribution|software"
 
-#: A sentence ends after a mark that white space follows, but for the abbreviations in company names.
-SENTENCE_END = r"(?<=[.!?;:])(?<!Inc\.)(?<!Corp\.)(?<!Ltd\.)(?<!Co\.)\s+"
+#: A sentence ends after a mark that white space follows.  After the abbreviations in company names, it goes on
+#: unless a capital follows that doesn't start another of them.
+SENTENCE_END = (
+    r"(?<=[.!?;:])(?:(?<!Inc\.)(?<!Corp\.)(?<!Ltd\.)(?<!Co\.)|(?=\s+(?!(?:Inc|Corp|Ltd|Co)\b)[A-Z]))\s+"
+)
 
 #: In wrapped text, an empty line ends a sentence.
 PARAGRAPH_END = r"\n[ \t#*/;-]*\n"
 
 #: So does the line break after a copyright statement: one with a year or sign, or a line that starts with it and a name.
-COPYRIGHT_LINE = r"(?m)^([^\n]*(?i:copyright)[ \t]*(?:\([cC]\)|©|[0-9]{4})[^\n]*|[ \t#*/;-]*Copyright[ \t]+(?:\p{Lu}|by )[^\n]*)\n"
+#: If the next line starts in lower case, the sentence goes on there.
+COPYRIGHT_LINE = r"(?m)^([^\n]*(?i:copyright)[ \t]*(?:\([cC]\)|©|[0-9]{4})[^\n]*|[ \t#*/;-]*Copyright[ \t]+(?:\p{Lu}|by )[^\n]*)\n(?![ \t#*/;-]*[a-z])"
 
 
 def normalised(sentence: str) -> str:

@@ -206,6 +206,16 @@ modification, are permitted provided that the following conditions are met:
     assert found == {0: ["MIT"], 1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"]}
 
 
+def test_notices_after_company_names(spark):
+    # The companies are made up for the test.
+    endorsement = licenses.SENTENCES["bsd-endorsement"][0]
+    rows = ["Copyright 2020 Example Inc. All rights reserved.", "Copyright 2020 Example Ltd. All rights\nreserved.",
+            endorsement.replace("the copyright holder", "Example Inc."), endorsement.replace("the copyright holder", "Example Co. Ltd.")]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["sentences"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: ["rights-reserved"], 1: ["rights-reserved"], 2: ["bsd-endorsement"], 3: ["bsd-endorsement"]}
+
+
 def test_known_sentences_pass_the_first_look():
     import re
 
