@@ -19,10 +19,8 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is by a network that predicts every word from both sides."""
-    docs = _table(spark, sf_dir, "documents")
-    vocabulary = lm_scoring.count_words(docs)
-    encoded = lm_scoring.encode(docs, vocabulary)
-    return lm_scoring.score(encoded, vocabulary, lm_scoring.train(encoded, vocabulary.classes))
+    encoded = lm_scoring.encode(_table(spark, sf_dir, "documents"))
+    return lm_scoring.score(encoded, lm_scoring.count_words(encoded), lm_scoring.train(encoded))
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,9 +35,8 @@ def benchmark(spark):
 
 
 def lm(docs):
-    vocabulary = lm_scoring.count_words(docs)
-    encoded = lm_scoring.encode(docs, vocabulary)
-    return lm_scoring.score(encoded, vocabulary, lm_scoring.train(encoded, vocabulary.classes, rounds=1))
+    encoded = lm_scoring.encode(docs)
+    return lm_scoring.score(encoded, lm_scoring.count_words(encoded), lm_scoring.train(encoded, rounds=1))
 
 
 PER_DOCUMENT = {

@@ -128,13 +128,25 @@ def test_misspelt_insults_score_high():
 def test_likely_word_order_scores_higher(spark):
     texts = ["one two three four five six"] * 300 + ["six two five one four three"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    vocabulary = lm_scoring.count_words(docs)
-    encoded = lm_scoring.encode(docs, vocabulary)
-    found = lm_scoring.score(encoded, vocabulary, lm_scoring.train(encoded, vocabulary.classes, rounds=4, masked=0.5, step=64))
+    encoded = lm_scoring.encode(docs)
+    found = lm_scoring.score(encoded, lm_scoring.count_words(encoded), lm_scoring.train(encoded, rounds=4, masked=0.5, step=64))
     scores = {r["doc_id"]: r["log_prob"] for r in found.collect()}
     assert scores[0] > scores[300] + 1
 
 
+def test_every_word_keeps_its_count(spark):
+    # 30,000 made-up words: each occurs twice, the last ones once.
+    texts = [" ".join(f"w{k}" for k in range(begin, begin + 100)) for begin in range(0, 30_000, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:-1])), "doc_id long, text string")
+    encoded = lm_scoring.encode(docs)
+    counts = lm_scoring.count_words(encoded)
+    assert {r["n"]: r["count"] for r in counts.groupBy("n").count().collect()} == {1: 100, 2: 29_900}
+    # An untrained network whose table is all 0 leaves the counts alone.
+    network = lm_scoring.Network(np.zeros_like(lm_scoring.Network.initial().table))
+    found = {r["doc_id"]: r["mean_log_prob"] for r in lm_scoring.score(encoded, counts, network).collect()}
+    assert abs(found[0] - np.log(2 / 59_900)) < 1e-5 and abs(found[299] - np.log(1 / 59_900)) < 1e-5
+
+
 def test_shortage_goes_to_siblings_first(spark):
     leaves = [("web", "en", "a", 100), ("web", "en", "b", 1000), ("web", "de", "c", 1000), ("books", "en", "d", 10)]
     frame = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
