@@ -147,6 +147,20 @@ def test_every_word_keeps_its_count(spark):
     assert abs(found[0] - np.log(2 / 59_900)) < 1e-5 and abs(found[299] - np.log(1 / 59_900)) < 1e-5
 
 
+def test_words_around_choose_among_rarer_words(spark):
+    # Made-up sentences of 200 pairs of words, all equally frequent and with the same ending.
+    r = random.Random(6)
+    pairs = [(f"a{k}ing", f"b{k}ing") for k in range(200)]
+    texts = [" ".join(f"the {a} {b} is" for a, b in r.sample(pairs, 20)) for _ in range(600)]
+    right = " ".join(f"the {a} {b} is" for a, b in pairs)
+    wrong = " ".join(f"the {a} {b} is" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1], strict=True))
+    docs = spark.createDataFrame(list(enumerate([*texts, right, wrong])), "doc_id long, text string")
+    encoded = lm_scoring.encode(docs)
+    found = lm_scoring.score(encoded, lm_scoring.count_words(encoded), lm_scoring.train(encoded, rounds=4, masked=0.5, step=64))
+    scores = {r["doc_id"]: r["mean_log_prob"] for r in found.collect()}
+    assert scores[600] > scores[601] + 0.1
+
+
 def test_shortage_goes_to_siblings_first(spark):
     leaves = [("web", "en", "a", 100), ("web", "en", "b", 1000), ("web", "de", "c", 1000), ("books", "en", "d", 10)]
     frame = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
