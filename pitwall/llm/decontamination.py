@@ -2,7 +2,7 @@
 
 Spaced seeds look for common places: a seed hashes some tokens of a window and
 skips the others, so a changed word at a skipped place does no harm.  ``SEEDS``
-are chosen so that wherever two of eleven tokens differ, one of them still hits.
+are chosen so that wherever two of ten tokens differ, one of them still hits.
 At each hit, the document and the benchmark item are laid side by side and their
 tokens compared: a passage counts if ``share`` of ``window`` tokens in a row agree.
 
@@ -11,7 +11,8 @@ broadcast in blocks of bounded size.  A larger benchmark takes more blocks, neve
 larger ones.
 
 Tokens are runs of letters and digits, lower-cased.  Items with fewer than
-``MIN_TOKENS`` tokens are too short to tell a copy from chance and aren't sought.
+``MIN_TOKENS`` tokens are too short for the seeds; they are sought as exact copies,
+by a hash of all their tokens.
 Null and empty texts on either side match nothing; repeated rows are reported once.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.common import row_key, staged
 
 #: Places of a window that each seed hashes.
-SEEDS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+SEEDS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
 
 MIN_TOKENS = 1 + max(seed[-1] for seed in SEEDS)
 
@@ -36,15 +37,18 @@ def tokens(text: Column) -> Column:
     return F.split(F.coalesce(words, F.lit("")), " ")
 
 
-def _seeded(df: DataFrame, keep: list[str]) -> DataFrame:
-    """A row per token position ``at`` and seed: its ``hash``.  ``df`` has ``words``."""
+def _seeded(df: DataFrame, keep: list[str], short: list[int], items: bool = False) -> DataFrame:
+    """A row per token position ``at`` and seed: its ``hash``.  ``df`` has ``words``.
+
+    For each size in ``short``, all tokens in a row are hashed too; of ``items``, only those of just that size.
+    """
     placed = df.select(*keep, "words", F.posexplode("words").alias("at", "first"))
+    size = F.size("words")
+    fits = [(seed, F.col("at") + seed[-1] < size) for seed in SEEDS]
+    fits += [(range(n), (F.col("at") + n <= size) & (size == n if items else F.lit(True))) for n in short]
     hashes = [
-        F.when(
-            F.col("at") + seed[-1] < F.size("words"),
-            F.xxhash64(F.lit(k), "first", *[F.get("words", F.col("at") + place) for place in seed[1:]]),
-        )
-        for k, seed in enumerate(SEEDS)
+        F.when(fit, F.xxhash64(F.lit(k), "first", *[F.get("words", F.col("at") + place) for place in seed[1:]]))
+        for k, (seed, fit) in enumerate(fits)
     ]
     return placed.select(*keep, "words", "at", F.explode(F.array(*hashes)).alias("hash")).where("hash IS NOT NULL")
 
@@ -71,10 +75,12 @@ def find_passages(
     starts before the text; ``key`` is the document's ``row_key``.
     """
     items = staged(
-        benchmark.select("item_id", tokens(F.col("text")).alias("words")).where(F.size("words") >= MIN_TOKENS), "benchmark"
+        benchmark.select("item_id", tokens(F.col("text")).alias("words")).where("words[0] <> ''"), "benchmark"
     )
+    size = F.size("words")
+    short = sorted(r[0] for r in items.where(size < MIN_TOKENS).select(size).distinct().collect())
     seeds = staged(
-        _seeded(items, ["item_id"]).groupBy("hash").agg(
+        _seeded(items, ["item_id"], short, items=True).groupBy("hash").agg(
             F.collect_set(F.struct("item_id", F.col("at").alias("item_at"), F.size("words").alias("item_size"))).alias("places")
         ),
         "benchmark-seeds",
@@ -84,7 +90,7 @@ def find_passages(
     found = None
     for block in range(blocks):
         part = seeds.where(F.pmod("hash", F.lit(blocks)) == block)
-        hits = _seeded(texts, ["doc_id", "key"]).join(F.broadcast(part), "hash")
+        hits = _seeded(texts, ["doc_id", "key"], short).join(F.broadcast(part), "hash")
         found = hits if found is None else found.unionByName(hits)
     start = F.col("at") - F.col("place.item_at")
     passages = (

@@ -86,6 +86,15 @@ def test_leaks_of_the_same_passage(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, j) for i in range(0, 40, 2) for j in (1, 4)}
 
 
+def test_leaks_of_short_items(spark):
+    item = "a b c d e f g h i j".split()
+    texts = [" ".join("x" if k in changed else w for k, w in enumerate(item)) for changed in ((3, 4), (5, 7), (2, 5, 8))]
+    docs = spark.createDataFrame(list(enumerate([*texts, "so One, two three!", "one two four", ""])), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "one two three"), (3, ""), (4, "four")], "item_id long, text string")
+    found = decontamination.find_passages(docs, items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 1), (3, 2), (4, 4)}
+
+
 def test_mix_of_an_empty_corpus(spark):
     docs = documents(spark, empty=True)
     assert mixing.choose(docs, F.lit("all"), F.length("text"), weights={}).collect() == []
