@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, language, licenses, line_dedup, lm_scoring, mixing, nearest, passages, simhash, toxicity
+from pitwall.llm import (
+    decontamination, language, licenses, line_dedup, lm_scoring, mixing, nearest, passages, simhash, token_counts, toxicity, whitening,
+)
 
 #: The corpus mix: texts from 500 words on and shorter ones by halves, English twice as much as any other language.
 MIX = {"domain": {"long": 1.0, "short": 1.0}, "lang": {"en": 2.0}}
@@ -77,3 +81,18 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
     return passages.digest(_table(spark, sf_dir, "documents"), length=200)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens each document has, and whether that is over ``limit``.
+
+    ``tokenizer`` is the path of a tokenizer file, by default the one of 50,000 tokens in the folder TOKENIZER_DIR.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, sf_dir, "documents"), token_counts.load_tokenizer(path))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings on their 16 strongest components, each with variance 1."""
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"), count=16)
