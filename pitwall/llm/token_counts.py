@@ -5,9 +5,9 @@ numbers, punctuation, white space) and never joins tokens across them.  So each
 pre-token of the corpus is encoded once, and a document's tokens are the sum over its
 pre-tokens of how often they occur times how many tokens they make.
 
-Frequent pre-tokens are in many documents and would be hot join keys.  At most
-``1 / FREQUENT`` pre-tokens can each hold that share of all (document, pre-token) pairs;
-they are sent to all tasks and summed where the text is read.  Only the others are joined.
+Frequent pre-tokens are in many documents and would be hot join keys.  Those that a sample of
+documents shows, ``KNOWN`` at most, are sent to all tasks and summed where the text is read.
+All others are counted and joined, whatever the sample missed.
 
 Special tokens written out in a text count as one token each, as the tokenizer has it.
 Null and empty texts have no bytes and no tokens.  Repeated rows and null ids are counted
@@ -21,7 +21,7 @@ import re
 import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -35,11 +35,8 @@ from pitwall.llm.common import staged
 #: How a byte-level tokenizer cuts a text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Share of all (document, pre-token) pairs from which on a pre-token is sent to all tasks.
-FREQUENT = 1e-5
-
-#: Distinct pre-tokens that a task holds before it passes them on.
-HELD = 200_000
+#: Documents looked at for frequent pre-tokens, and the most of these that are sent to all tasks.
+SAMPLE, KNOWN = 10_000, 200_000
 
 
 @lru_cache
@@ -81,8 +78,8 @@ class Cutter:
                 found.update(self.pattern.findall(part))
         return found, len(parts) - 1
 
-    def tokens(self, pieces: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    def tokens(self, piece: str) -> int:
+        return len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
 
 @lru_cache(maxsize=2)
@@ -104,52 +101,55 @@ def load_tokenizer(path: str) -> str:
     return text
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        for text in batch.column("text"):
-            yield text.as_py() or ""
+def _texts(batch: pa.RecordBatch) -> list[str]:
+    return [text or "" for text in batch.column("text").to_pylist()]
 
 
-def count_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each distinct pre-token (``piece``) with its number of ``tokens`` and of documents, ``docs``; written once."""
-    recent = recent_characters()
+def _encoded(pieces: DataFrame, tokenizer: str, recent: str) -> DataFrame:
+    """``piece`` and the number of its ``tokens``."""
 
-    def rows(held: Counter[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["piece", "docs"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = _cutter(tokenizer, recent)
+        for batch in batches:
+            tokens = pa.array([cutter.tokens(piece) for piece in batch.column("piece").to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("piece"), tokens], ["piece", "tokens"])
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, held = _cutter(tokenizer, recent), Counter()
-        for text in _texts(batches):
-            held.update(cutter.cut(text)[0].keys())
-            if len(held) > HELD:
-                yield rows(held)
-                held = Counter()
-        yield rows(held)
+    return pieces.select("piece").mapInArrow(encode, "piece string, tokens long")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def frequent_pieces(docs: DataFrame, tokenizer: str, sample: int = SAMPLE, most: int = KNOWN) -> dict[str, int]:
+    """The tokens of the pre-tokens that more than one of about ``sample`` documents have, at most ``most`` of them."""
+    recent = recent_characters()
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = _cutter(tokenizer, recent)
         for batch in batches:
-            tokens = _cutter(tokenizer, recent).tokens(batch.column("piece").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], ["piece", "docs", "tokens"])
+            held: Counter[str] = Counter()
+            for text in _texts(batch):
+                held.update(cutter.cut(text)[0].keys())
+            yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["piece", "docs"])
+
+    some = docs.select("text").sample(min(1.0, sample / max(1, docs.count())), seed=1)
+    pieces = some.mapInArrow(distinct, "piece string, docs long").groupBy("piece").agg(F.sum("docs").alias("docs"))
+    chosen = pieces.where("docs > 1").orderBy(F.desc("docs"), "piece").limit(most)
+    return {r["piece"]: r["tokens"] for r in _encoded(chosen, tokenizer, recent).collect()}
 
-    pieces = docs.select("text").mapInArrow(distinct, "piece string, docs long")
-    pieces = pieces.groupBy("piece").agg(F.sum("docs").alias("docs"))
-    return staged(pieces.mapInArrow(encode, "piece string, docs long, tokens long"), "pre-tokens")
 
+def count_tokens(docs: DataFrame, tokenizer: str, known: dict[str, int] | None = None) -> DataFrame:
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each row of ``docs``.
 
-def count_tokens(docs: DataFrame, tokenizer: str, frequent: float = FREQUENT) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each row of ``docs``; ``tokenizer`` is from ``load_tokenizer``."""
-    recent, pieces = recent_characters(), count_pieces(docs, tokenizer)
-    pairs = pieces.agg(F.sum("docs")).first()[0] or 0
-    known = {r["piece"]: r["tokens"] for r in pieces.where(F.col("docs") >= pairs * frequent).select("piece", "tokens").collect()}
-    id_type = docs.schema["doc_id"].dataType
+    ``tokenizer`` is from ``load_tokenizer``; ``known`` from ``frequent_pieces``, where it isn't given.
+    """
+    known = frequent_pieces(docs, tokenizer) if known is None else known
+    recent, id_type = recent_characters(), docs.schema["doc_id"].dataType
     names = ["row", "doc_id", "n_bytes", "piece", "n"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with the tokens known here, then a row per rarer pre-token."""
+        """A row per document with the tokens of known pre-tokens, then a row per document and other pre-token."""
         cutter = _cutter(tokenizer, recent)
         for batch in batches:
             totals, sizes, rows, words, counts = [], [], [], [], []
-            for row, text in zip(batch.column("row").to_pylist(), _texts([batch]), strict=True):
+            for row, text in zip(batch.column("row").to_pylist(), _texts(batch), strict=True):
                 found, total = cutter.cut(text)
                 for piece, count in found.items():
                     tokens = known.get(piece)
@@ -169,7 +169,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, frequent: float = FREQUENT) ->
     # The numbers of the rows are settled once this is written.
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = staged(numbered.mapInArrow(read, f"row long, doc_id {id_type.simpleString()}, n_bytes long, piece string, n long"), "token-counts")
-    rarer = found.where("piece IS NOT NULL").select("row", "piece", "n").join(pieces.select("piece", "tokens"), "piece")
-    rarer = rarer.groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("more"))
-    whole = found.where("piece IS NULL").join(rarer, "row", "left")
+    others = found.where("piece IS NOT NULL").select("row", "piece", "n")
+    tokens = _encoded(others.select("piece").distinct(), tokenizer, recent)
+    more = others.join(tokens, "piece").groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("more"))
+    whole = found.where("piece IS NULL").join(more, "row", "left")
     return whole.select("doc_id", "n_bytes", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n_tokens"))

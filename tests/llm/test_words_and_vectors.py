@@ -18,8 +18,8 @@ def tokenizer():
     return os.path.join(folder, "byte_bpe_50k.json")
 
 
-@pytest.mark.parametrize("frequent", [1e-5, 0.02, 2.0])
-def test_tokens_as_the_tokenizer_counts_them(spark, tokenizer, frequent):
+@pytest.mark.parametrize("known", [None, {}, {"a": 1, "word": 1}])
+def test_tokens_as_the_tokenizer_counts_them(spark, tokenizer, known):
     from tokenizers import Tokenizer
 
     # Made-up texts; one has characters that are newer than most tables of letters.
@@ -29,7 +29,7 @@ def test_tokens_as_the_tokenizer_counts_them(spark, tokenizer, frequent):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
     encode = Tokenizer.from_file(tokenizer).encode
     expected = Counter((k, len((t or "").encode()), len(encode(t or "", add_special_tokens=False).ids)) for k, t, _ in rows)
-    found = token_counts.count_tokens(docs, token_counts.load_tokenizer(tokenizer), frequent)
+    found = token_counts.count_tokens(docs, token_counts.load_tokenizer(tokenizer), known)
     assert Counter(tuple(r) for r in found.collect()) == expected
     assert token_counts.count_tokens(docs.where("false"), token_counts.load_tokenizer(tokenizer)).collect() == []
 
