@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import session
 from pitwall.operators import audit, changes, history, tables
-from pitwall.plans import build, ingest, presentation, quarantine, ratings, refresh, reports
+from pitwall.plans import archive, build, ingest, presentation, quarantine, ratings, refresh, reports, sketches
 from pitwall.sources import datasets as D
 from pitwall.sources import readers
 from pitwall.sources.landing import ParquetLanding
@@ -77,12 +77,18 @@ ingest_qualifying = _ingested("qualifying")
 def ingest_batch(spark: SparkSession, landing_dir: str, file_date: str | None = None) -> DataFrame:
     """Load all eight datasets of one drop (default: the latest) onto the earlier drops.
 
-    Reloading a drop is idempotent, so this runs against the warehouse that
-    already holds every drop and reports drop and stored row counts.
+    Reloading the latest drop is idempotent, so it runs against the warehouse that
+    already holds every drop.  An earlier one gets a warehouse of its own with the
+    drops up to it, which leaves the tables of other reports alone.
     """
-    wh = _wh(spark, landing_dir)
-    file_date = file_date or _latest_date(spark, landing_dir)
-    return refresh.ingest_batch(wh, build.landing(spark, landing_dir), file_date)
+    land = build.landing(spark, landing_dir)
+    earlier = [d for d in land.dates() if file_date and d < file_date]
+    if file_date is None or file_date >= _latest_date(spark, landing_dir):
+        return refresh.ingest_batch(_wh(spark, landing_dir), land, file_date or _latest_date(spark, landing_dir))
+    wh = build.new_warehouse(spark, "batch")
+    for d in earlier:
+        ingest.load_drop(wh, land, d, at_once=len(D.ALL))
+    return refresh.ingest_batch(wh, land, file_date)
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, dates: list[str] | None = None) -> DataFrame:
@@ -154,7 +160,38 @@ def season_results_views(spark: SparkSession, landing_dir: str, year: int = COMP
     return spark.table(name)
 
 
+def season_archive(spark: SparkSession, landing_dir: str, seasons: tuple = (COMPARE_SEASON,)) -> DataFrame:
+    """Append whole seasons of race results to an archive that the catalog owns."""
+    layer = build.new_warehouse(spark, "archive").create_layer("archive")
+    return archive.archive_seasons(_presentation(spark, landing_dir, "race_results"), f"{layer}.race_results", seasons)
+
+
 # ================================================================ reports
+def results_as_raced(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All results with driver and team as they were known on race day."""
+    land = build.landing(spark, landing_dir)
+    return reports.results_as_raced(
+        _processed(spark, landing_dir, "results"), land.table(D.RACES), land.table(D.DRIVERS), land.table(D.CONSTRUCTORS)
+    )
+
+
+def drivers_across_seasons(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate distinct drivers over every range of seasons, from stored sketches alone."""
+    wh = build.new_warehouse(spark, "season-drivers")
+    sketches.add_drops(wh, build.landing(spark, landing_dir))
+    return sketches.drivers_across_seasons(wh.read(*sketches.TABLE))
+
+
+def driver_season_results(spark: SparkSession, landing_dir: str, season: int = SEASON, name: str | None = None) -> DataFrame:
+    """One driver's races in one season; by default those of the driver with the most points in it."""
+    race_results = _presentation(spark, landing_dir, "race_results")
+    if name is None:
+        best = race_results.filter((F.col("race_year") == season) & F.col("driver_name").isNotNull()).groupBy("driver_name")
+        first = best.agg(F.sum("points").alias("points")).orderBy(F.desc_nulls_last("points"), "driver_name").first()
+        name = first["driver_name"] if first else ""
+    return reports.driver_season_results(race_results, season, name)
+
+
 def dominant_drivers(spark, landing_dir, min_races: int = DRIVER_MIN_RACES) -> DataFrame:
     return reports.dominance(_presentation(spark, landing_dir, "calculated_race_results"), "driver_name", min_races)
 

@@ -163,10 +163,14 @@ def _source_profile(src: DataFrame, keys: Sequence[str], partition_by: str | Non
         F.sum("n").alias("n"), F.max("has_key").alias("has_key"),
         *([F.collect_set(partition_by).alias("parts")] if partition_by else []),
     )
+    # A row per key and partition value: the final set holds partition values only, however many keys there are.
+    if partition_by:
+        per_key = per_key.select("n", "has_key", F.posexplode_outer("parts").alias("at", "part"))
+        per_key = per_key.withColumn("once", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("n")))
     row = per_key.agg(
-        F.sum("n").alias("rows"),
+        F.sum("once" if partition_by else "n").alias("rows"),
         F.max(F.when(F.col("has_key"), F.col("n"))).alias("most"),
-        *([F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts")] if partition_by else []),
+        *([F.collect_set("part").alias("parts")] if partition_by else []),
     ).first()
     rows = int(row["rows"] or 0)
     most = int(row["most"] or 0)
@@ -174,6 +178,16 @@ def _source_profile(src: DataFrame, keys: Sequence[str], partition_by: str | Non
     return rows, most, parts
 
 
+def _without_repeats(target: DataFrame, src: DataFrame, keys: Sequence[str], written_before: Column, several: bool) -> DataFrame:
+    """``target`` without the rows of an earlier attempt that merging ``src`` again would repeat."""
+    again = F.coalesce(written_before, F.lit(False))
+    kept = target.filter(~(again & ~_keys_present(keys)))
+    if several:
+        repeated = duplicate_keys(src, keys).select(*keys, F.lit(True).alias("__repeated"))
+        kept = kept.join(repeated, list(keys), "left").filter(~(again & F.col("__repeated").isNotNull())).select(*target.columns)
+    return kept
+
+
 def merge_into(
     wh: Warehouse,
     layer: str,
@@ -188,6 +202,7 @@ def merge_into(
     on_update: Mapping[str, Column] | None = None,
     on_insert: Mapping[str, Column] | None = None,
     conflict: str = "target",
+    written_before: Column | None = None,
 ) -> MergeOutcome:
     """Upsert ``source`` into a stored table, creating it if absent.
 
@@ -200,6 +215,10 @@ def merge_into(
     stored rows the source matches are added, so a row that moves leaves no
     stale copy behind.  The merged partitions are written with a dynamic
     overwrite, which reads the old files before its commit replaces them.
+
+    ``written_before`` is true for stored rows that this very load wrote in an
+    earlier attempt.  Those that the merge would add again, as their key is NULL or
+    occurs more than once in the source, are replaced; so a repeated load changes nothing.
     """
     spark = wh.spark
     staging = wh.staging(f"merge-{table}")
@@ -215,6 +234,8 @@ def merge_into(
             wh.write(created, layer, table, partition_by=partition_by)
             return MergeOutcome(True, src_rows, source_parts, source_parts)
         target_all = wh.read(layer, table, with_partition_column=True)
+        if written_before is not None:
+            target_all = _without_repeats(target_all, src, keys, written_before, most > 1)
         if conflict == "target" and most > 1:
             dups = duplicate_keys(src, keys)
             if not dups.join(target_all.select(*keys), list(keys), "left_semi").isEmpty():

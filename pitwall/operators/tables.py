@@ -175,10 +175,11 @@ def write_path(
 ) -> None:
     """Write Parquet to a folder, one folder per partition value.
 
-    Rows are clustered by the partition column first so each partition is
-    written by few tasks, and files are capped in size.
+    Rows are clustered by the partition column first, so that each partition gets
+    few files.  Adaptive execution cuts this shuffle by size: a season with very
+    many rows is written by several tasks, and small ones share a task.
     """
-    writer_df = df.repartition(F.col(partition_by)) if partition_by else df
+    writer_df = df.hint("rebalance", partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)

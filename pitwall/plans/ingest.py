@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import expressions as X
 from pitwall.operators.changes import MergeConflict, merge_into
+from pitwall.operators.parallel import side_by_side
 from pitwall.operators.tables import Warehouse
 from pitwall.sources import datasets as D
 from pitwall.sources.landing import Landing
@@ -121,6 +123,7 @@ def load_rows(
                 partition_by=ds.partition_by,
                 partition_follows_key=True,
                 conflict="source",
+                written_before=F.col("file_date") == file_date,
             )
             touched = outcome.touched_partitions
         except MergeConflict:
@@ -135,14 +138,17 @@ def load_drop(
     file_date: str,
     data_source: str = DEFAULT_SOURCE,
     load_time: dt.datetime | None = None,
+    at_once: int = 1,
 ) -> list[LoadReport]:
-    """Load all eight datasets of one drop in sequence, each committing on its own."""
+    """Load all eight datasets of one drop, ``at_once`` at a time, each committing on its own."""
     load_time = load_time or X.utc_now()
     sizes = landing.drop_counts(file_date)
-    reports = [
-        load_dataset(wh, landing, ds, file_date, data_source, load_time, sizes[ds.name], count_stored=False)
-        for ds in D.ALL
-    ]
+    declare_processed(wh)
+
+    def load(ds: D.Dataset) -> LoadReport:
+        return load_dataset(wh, landing, ds, file_date, data_source, load_time, sizes[ds.name], count_stored=False)
+
+    reports = list(side_by_side({ds.name: partial(load, ds) for ds in D.ALL}, at_once).values())
     stored = wh.counts([("processed", ds.name) for ds in D.ALL])
     for r in reports:
         r.stored_rows = stored[r.table_name]

@@ -9,6 +9,7 @@ top-ten finishes, keeping when a row was created and last updated.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pitwall.sources.schemas import schema
 
 from pitwall.functions import expressions as X
 from pitwall.operators.changes import merge_into, overwrite_partitions, touched_values
+from pitwall.operators.parallel import side_by_side
 from pitwall.operators.tables import Warehouse
 
 RACE_RESULTS_SCHEMA = schema(
@@ -101,11 +103,12 @@ def race_results_rows(
     )
 
 
-def merge_race_results(wh: Warehouse, rows: DataFrame):
-    """Merge on (race_id, driver_name); a stored row matched twice fails the drop."""
+def merge_race_results(wh: Warehouse, rows: DataFrame, file_date: str):
+    """Merge one drop on (race_id, driver_name); a stored row matched twice fails the drop."""
     declare_presentation(wh)
     return merge_into(
-        wh, "presentation", "race_results", rows, ("race_id", "driver_name"), partition_by="race_year", conflict="target"
+        wh, "presentation", "race_results", rows, ("race_id", "driver_name"), partition_by="race_year", conflict="target",
+        written_before=F.col("file_date") == file_date,
     )
 
 
@@ -174,8 +177,10 @@ def refresh_standings(wh: Warehouse, seasons: list, file_date: str) -> None:
     before = wh.read("presentation", "driver_standings").filter(F.col("race_year").isin(seasons))
     changes = standings_changes(before, driver_standings(season_rows), file_date)
     overwrite_partitions(wh, "presentation", "standings_changes", changes, "file_date")
-    for name, build in STANDINGS.items():
-        overwrite_partitions(wh, "presentation", name, build(season_rows), "race_year")
+    side_by_side({
+        name: partial(overwrite_partitions, wh, "presentation", name, build(season_rows), "race_year")
+        for name, build in STANDINGS.items()
+    })
 
 
 def rebuild_driver_team_standings(wh: Warehouse) -> None:

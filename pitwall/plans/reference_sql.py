@@ -288,7 +288,35 @@ SELECT nationality, name.forename || ' ' || name.surname AS name, dob,
 FROM cur_drivers ORDER BY nationality, age_rank
 """
 
+RESULTS_AS_RACED = _with(_RESULTS) + """,
+race_dates AS (
+  SELECT raceId, min(date) AS race_date FROM races
+  WHERE file_date = (SELECT max(file_date) FROM races) GROUP BY raceId),
+dated AS (SELECT r.*, d.race_date FROM res_final r LEFT JOIN race_dates d ON d.raceId = r.raceId)
+SELECT r.resultId AS result_id, r.raceId AS race_id, r.race_date, r.driverId AS driver_id,
+       d.name.forename || ' ' || d.name.surname AS driver_name, d.number AS driver_number,
+       d.nationality AS driver_nationality, r.constructorId AS constructor_id, k.name AS team, r.position, r.points
+FROM dated r
+LEFT JOIN drivers d ON d.driverId = r.driverId
+LEFT JOIN constructors k ON k.constructorId = r.constructorId
+-- The latest snapshot up to race day comes first, else the earliest one.
+QUALIFY row_number() OVER (
+  PARTITION BY r.resultId, r.raceId
+  ORDER BY coalesce(CAST(d.file_date AS DATE) <= r.race_date, false) DESC,
+           CASE WHEN CAST(d.file_date AS DATE) <= r.race_date THEN d.file_date END DESC, d.file_date,
+           coalesce(CAST(k.file_date AS DATE) <= r.race_date, false) DESC,
+           CASE WHEN CAST(k.file_date AS DATE) <= r.race_date THEN k.file_date END DESC, k.file_date) = 1
+"""
+
+DRIVER_SEASON_RESULTS = _with(_RESULTS, _RACE_RESULTS) + """,
+best AS (SELECT driver_name FROM rr WHERE race_year = 2019 AND driver_name IS NOT NULL
+         GROUP BY driver_name ORDER BY sum(points) DESC NULLS LAST, driver_name LIMIT 1)
+SELECT race_id, race_name, race_date, driver_name, team, grid, position, points
+FROM rr JOIN best USING (driver_name) WHERE race_year = 2019
+"""
+
 QUERIES = {
+    "results_as_raced": RESULTS_AS_RACED,
     "driver_standings": DRIVER_STANDINGS,
     "constructor_standings": CONSTRUCTOR_STANDINGS,
     "driver_team_standings": DRIVER_TEAM_STANDINGS,

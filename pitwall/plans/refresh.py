@@ -4,6 +4,7 @@ Dates are applied in ascending order.  Each completed date is written to a
 small run ledger in the warehouse; a rerun skips completed dates and redoes a
 date that stopped part-way (every step is idempotent: dimensions are replaced,
 facts and presentation rows are merged on keys, standings are recomputed).
+Steps that don't need each other run side by side.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pitwall.sources.schemas import schema
 
 from pitwall.functions import expressions as X
 from pitwall.operators.changes import MergeConflict
+from pitwall.operators.parallel import side_by_side
 from pitwall.operators.tables import Warehouse
 from pitwall.plans import ingest, presentation
 from pitwall.sources import datasets as D
@@ -64,7 +66,8 @@ def refresh_date(
     """Apply one drop to all twelve tables; returns its ledger rows."""
     load_time = load_time or X.utc_now()
     presentation.declare_presentation(wh)
-    reports = {r.table_name: r for r in ingest.load_drop(wh, landing, file_date, data_source, load_time)}
+    loaded = ingest.load_drop(wh, landing, file_date, data_source, load_time, at_once=len(D.ALL))
+    reports = {r.table_name: r for r in loaded}
     rows = [(file_date, r.table_name, r.drop_rows, r.drop_rows, r.stored_rows, r.status, load_time) for r in reports.values()]
 
     results_d = ingest.drop_rows_written(wh, D.RESULTS, file_date, reports["results"].touched)
@@ -73,21 +76,24 @@ def refresh_date(
     drivers = wh.read("processed", "drivers")
     constructors = wh.read("processed", "constructors")
 
-    rr = presentation.race_results_rows(results_d, races, circuits, drivers, constructors, load_time)
-    seasons, rr_staged, rr_status = [], 0, "merged"
-    try:
-        outcome = presentation.merge_race_results(wh, rr)
-        seasons, rr_staged = outcome.source_partitions, outcome.source_rows
-    except MergeConflict:
-        rr_status = "rejected"
-    presentation.refresh_standings(wh, seasons, file_date)
-
-    calc = presentation.calculated_rows(results_d, drivers, constructors, races)
-    calc_staged, calc_status = 0, "merged"
-    try:
-        calc_staged = presentation.merge_calculated(wh, calc, load_time).source_rows
-    except MergeConflict:
-        calc_staged, calc_status = calc.count(), "rejected"
+    def results() -> tuple[int, str]:
+        rows = presentation.race_results_rows(results_d, races, circuits, drivers, constructors, load_time)
+        try:
+            outcome = presentation.merge_race_results(wh, rows, file_date)
+        except MergeConflict:
+            return 0, "rejected"
+        presentation.refresh_standings(wh, outcome.source_partitions, file_date)
+        return outcome.source_rows, "merged"
+
+    def scores() -> tuple[int, str]:
+        rows = presentation.calculated_rows(results_d, drivers, constructors, races)
+        try:
+            return presentation.merge_calculated(wh, rows, load_time).source_rows, "merged"
+        except MergeConflict:
+            return rows.count(), "rejected"
+
+    done = side_by_side({"results": results, "scores": scores})
+    (rr_staged, rr_status), (calc_staged, calc_status) = done["results"], done["scores"]
 
     stored = wh.counts([("presentation", n) for n in MAINTAINED[len(D.ALL):]])
     rows += [

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import expressions as X
+from pitwall.operators.asof import join_as_of, validity_intervals
 from pitwall.operators.ranking import rank, top_k_with_ties
 
 # Number of value ranges a global or per-group rank is split into.
@@ -302,3 +303,38 @@ def season_points_progression(race_results: DataFrame, races: DataFrame) -> Data
     return points.join(rounds, "race_id", "left").select(
         *driver, "race_id", "round", "race_points", F.sum("race_points").over(so_far).alias("running_points")
     )
+
+
+def results_as_raced(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Every result with the driver and team as they were known on race day.
+
+    ``races``, ``drivers`` and ``constructors`` are the raw snapshots of all drops; the
+    race's date is taken from the newest one.
+    """
+    newest = races.agg(F.max("file_date").alias("file_date"))
+    dates = races.join(F.broadcast(newest), "file_date").groupBy(F.col("raceId").alias("race_id")).agg(F.min("date").alias("race_date"))
+    known_drivers = drivers.select(
+        F.col("driverId").alias("driver_id"), F.to_date("file_date").alias("at"), X.full_name("name.forename", "name.surname").alias("driver_name"),
+        F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"),
+    )
+    known_teams = constructors.select(F.col("constructorId").alias("constructor_id"), F.to_date("file_date").alias("at"), F.col("name").alias("team"))
+    driver_periods = validity_intervals(known_drivers, "driver_id", "at", ["driver_name", "driver_number", "driver_nationality"])
+    dated = results.select("result_id", "race_id", "driver_id", "constructor_id", "position", "points").join(dates, "race_id", "left")
+    named = join_as_of(dated, driver_periods, "driver_id", "race_date")
+    return join_as_of(named, validity_intervals(known_teams, "constructor_id", "at", ["team"]), "constructor_id", "race_date").select(
+        "result_id", "race_id", "race_date", "driver_id", "driver_name", "driver_number", "driver_nationality", "constructor_id", "team",
+        "position", "points",
+    )
+
+
+#: One driver's season.  ``:season`` and ``:name`` are filled in as values, never as text of the query.
+DRIVER_SEASON_RESULTS = """
+SELECT race_id, race_name, race_date, driver_name, team, grid, position, points
+FROM {race_results}
+WHERE race_year = :season AND driver_name = :name
+"""
+
+
+def driver_season_results(race_results: DataFrame, season: int, name: str) -> DataFrame:
+    """Races of one season by a driver's exact name, whatever characters it holds."""
+    return race_results.sparkSession.sql(DRIVER_SEASON_RESULTS, {"season": season, "name": name}, race_results=race_results)

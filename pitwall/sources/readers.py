@@ -8,8 +8,12 @@ applies, so a value of the wrong type becomes NULL and its row is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Column with the text of records that can't be read.
+BROKEN = "broken_record"
+
 
 def scan_csv_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV with a header row; columns bind to the schema by position."""
@@ -48,8 +52,15 @@ def scan_json_multiline(spark: SparkSession, path: str, schema: T.StructType | s
     )
 
 
+def scan_json_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One JSON object per line, with ``file_name`` and, for a line that can't be read in full, its text in ``BROKEN``."""
+    checked = T.StructType([*schema.fields, T.StructField(BROKEN, T.StringType())])
+    reader = spark.read.schema(checked).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BROKEN)
+    return reader.json(path).select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines with the schema inferred from the data (exploration only)."""
+    """JSON lines with the schema inferred from all records, to see what a source really holds."""
     return spark.read.json(path)
 
 

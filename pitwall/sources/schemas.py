@@ -17,6 +17,7 @@ _SIMPLE = {
     "DATE": T.DateType(),
     "TIMESTAMP": T.TimestampType(),
     "BOOLEAN": T.BooleanType(),
+    "BINARY": T.BinaryType(),
 }
 
 

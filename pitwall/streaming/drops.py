@@ -1,16 +1,19 @@
 """Apply weekly drops as their files land, with Structured Streaming.
 
-A file stream over the folder where drop files arrive feeds ``foreachBatch``.
-Each micro-batch is split by ``file_date`` and the drops are applied in
-ascending order with the same batch code as the weekly job (a keyed merge, or
-a full refresh of the presentation tables).  Progress lives in two places:
-the stream checkpoint (which files were read) and a ledger of applied drops in
-the warehouse, so a restart after a stop neither loses nor reapplies a drop,
-even when a micro-batch is replayed.
+A drop lands as a folder ``<source>/<file_date>/`` of any number of files.  A file
+stream notes which drops have new files; a drop is applied once its folder holds
+the marker ``_SUCCESS``, which Spark and Hadoop jobs write last.  So a drop whose
+files arrive over several runs is merged as a whole, with the same batch code as
+the weekly job, and drops are applied in ascending order.
+
+Progress lives in the stream's checkpoint (which files were seen) and in two small
+tables of the warehouse: drops that arrived and drops that were applied.  A stop at
+any point neither loses nor repeats a drop, as each is merged on its keys.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +24,26 @@ from pitwall.operators import fs
 from pitwall.operators.tables import Warehouse
 from pitwall.plans import ingest, refresh
 from pitwall.sources import datasets as D
+from pitwall.sources import readers
 from pitwall.sources.landing import Landing
 
 LEDGER_DDL = "stream STRING, file_date STRING, batch_id BIGINT"
 
+#: The file whose presence tells that a drop's folder is complete.
+MARKER = "_SUCCESS"
 
-def _ledger_path(wh: Warehouse) -> str:
-    return f"{wh.root}/_runs/streams"
 
-
-def applied_drops(wh: Warehouse, stream_name: str) -> set[str]:
-    path = _ledger_path(wh)
+def _noted(wh: Warehouse, ledger: str, stream_name: str) -> dict[str, int]:
+    """Drop dates noted in a ledger, each with its latest batch; one row per weekly drop reaches the driver."""
+    path = f"{wh.root}/_runs/{ledger}"
     if not fs.exists(wh.spark, path):
-        return set()
+        return {}
     rows = wh.spark.read.schema(LEDGER_DDL).parquet(path).filter(F.col("stream") == stream_name)
-    # One row per applied weekly drop.
-    return {r.file_date for r in rows.select("file_date").distinct().collect()}
+    return {r["file_date"]: r["batch_id"] for r in rows.groupBy("file_date").agg(F.max("batch_id").alias("batch_id")).collect()}
 
 
-def _record(wh: Warehouse, stream_name: str, file_date: str, batch_id: int) -> None:
-    wh.spark.createDataFrame([(stream_name, file_date, batch_id)], LEDGER_DDL).write.mode("append").parquet(
-        _ledger_path(wh)
-    )
+def _note(wh: Warehouse, ledger: str, rows: list[tuple[str, str, int]]) -> None:
+    wh.spark.createDataFrame(rows, LEDGER_DDL).coalesce(1).write.mode("append").parquet(f"{wh.root}/_runs/{ledger}")
 
 
 def run_drop_stream(
@@ -53,13 +54,13 @@ def run_drop_stream(
     ds: D.Dataset,
     checkpoint: str,
     apply: Callable[[DataFrame, str], None],
-    files_per_batch: int = 1,
-) -> None:
-    """Read every drop file available in ``source_dir`` and apply new drops in date order.
+    files_per_batch: int = 1000,
+) -> list[str]:
+    """Note the drops that landed in ``source_dir``, apply the complete ones in date order and return their dates.
 
-    Runs until the files present at start are consumed (``availableNow``), which
-    is how a scheduled job drains what landed since its last run; a long-running
-    deployment would use a processing-time trigger instead.
+    Runs until the files present at start are seen (``availableNow``), which is how a
+    scheduled job drains what landed since its last run.  Files that land after their
+    drop was applied are reported and change nothing.
     """
     stream = (
         spark.readStream.schema(ds.landing_schema)
@@ -68,24 +69,32 @@ def run_drop_stream(
         .parquet(source_dir)
     )
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        done = applied_drops(wh, stream_name)
-        # The distinct drop dates of one micro-batch: a handful of weeks at most.
-        dates = sorted(r.file_date for r in batch.select("file_date").distinct().collect() if r.file_date)
-        for d in dates:
-            if d in done:
-                continue
-            apply(batch.filter(F.col("file_date") == d), d)
-            _record(wh, stream_name, d, batch_id)
+    def arrived(batch: DataFrame, batch_id: int) -> None:
+        dates = [r["file_date"] for r in batch.select("file_date").distinct().collect() if r["file_date"]]
+        if dates:
+            _note(wh, "arrived", [(stream_name, d, batch_id) for d in dates])
 
     query = (
-        stream.writeStream.foreachBatch(each_batch)
+        stream.select("file_date").writeStream.foreachBatch(arrived)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
+    seen, done, applied = _noted(wh, "arrived", stream_name), _noted(wh, "applied", stream_name), []
+    for date in sorted(seen):
+        folder = f"{source_dir}/{date}"
+        if date in done:
+            if seen[date] > done[date]:
+                warnings.warn(f"{folder}: files landed after their drop was applied", stacklevel=2)
+        elif fs.exists(spark, f"{folder}/{MARKER}"):
+            rows = readers.scan_parquet(spark, folder, ds.landing_schema)
+            apply(rows.filter(F.col("file_date") == date), date)
+            _note(wh, "applied", [(stream_name, date, seen[date])])
+            applied.append(date)
+    return applied
+
 
 def stream_ingest(
     spark: SparkSession,

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,30 @@ def test_null_keys_never_match(spark, workdir):
     assert _rows(wh) == [(None, "a", 0), (None, "a", 0)]
 
 
+def test_repeated_load_changes_nothing(spark, workdir):
+    wh = _wh(spark, workdir)
+    changes.merge_into(wh, "t", "x", spark.createDataFrame([(None, "old", 0), (1, "old", 0)], SCHEMA), ["k"], partition_by="part")
+    # Two new rows share a key, which is fine as nothing stored has it; the load then runs again.
+    src = spark.createDataFrame([(None, "new", 0), (1, "new", 0), (2, "new", 1), (2, "new", 1)], SCHEMA)
+    for _ in range(2):
+        changes.merge_into(wh, "t", "x", src, ["k"], partition_by="part", written_before=F.col("v") == "new")
+        stored = [tuple(r) for r in wh.read("t", "x").collect()]
+        assert sorted(stored, key=str) == sorted([(None, "old", 0), *map(tuple, src.collect())], key=str)
+
+
+def test_hot_partition_is_written_by_several_tasks(spark, workdir):
+    wh = _wh(spark, workdir)
+    rows = spark.range(400_000, numPartitions=8).selectExpr("id AS k", "sha2(string(id), 256) AS v", "int(id % 50 = 0) AS part")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4MB")
+    try:
+        wh.write(rows, "t", "x", partition_by="part")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert len([n for n in os.listdir(f"{workdir}/t/x/part=0") if n.endswith(".parquet")]) > 3
+    assert wh.read("t", "x").count() == 400_000
+
+
 def test_source_conflict_leaves_target_unchanged(spark, workdir):
     wh = _wh(spark, workdir)
     changes.merge_into(wh, "t", "x", spark.createDataFrame([(1, "a", 0)], SCHEMA), ["k"], partition_by="part")
