@@ -39,9 +39,13 @@ BASE = 0x9E3779B97F4A7C15
 BACK = pow(BASE, -1, 1 << 64)
 
 
-def count_words(docs: DataFrame, min_chars: int = 5, min_count: int = 3) -> DataFrame:
+def words_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``word``, a row for each word of each text."""
+    return docs.select("doc_id", F.explode(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), F.lit(0))).alias("word"))
+
+
+def count_words(words: DataFrame, min_chars: int = 5, min_count: int = 3) -> DataFrame:
     """``word`` and ``n``, its occurrences, for words that are long and frequent enough."""
-    words = docs.select(F.explode(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.where(F.char_length("word") >= min_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= min_count)
 

@@ -39,6 +39,10 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 SAMPLE, KNOWN = 10_000, 200_000
 
 
+#: Hardly any characters are known from here on; all of them count as recent.
+BEYOND = 0x40000
+
+
 @lru_cache
 def recent_characters() -> str:
     """A character class of the letters, digits and free places that Unicode 3.2 didn't know.
@@ -48,12 +52,13 @@ def recent_characters() -> str:
     """
     doubtful, old = regex.compile(r"[\p{L}\p{N}\p{Cn}]"), unicodedata.ucd_3_2_0
     ranges: list[list[int]] = []
-    for code in range(sys.maxunicode + 1):
+    for code in range(BEYOND):
         if old.category(chr(code)) == "Cn" and doubtful.match(chr(code)):
             if ranges and ranges[-1][1] == code - 1:
                 ranges[-1][1] = code
             else:
                 ranges.append([code, code])
+    ranges.append([BEYOND, sys.maxunicode])
     return "[" + "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in ranges) + "]"
 
 

@@ -66,9 +66,9 @@ def test_spellings_match_brute_force(spark):
             root = forms[root]
         expected.add((w, forms.get(w), root, n, len(near[w]), kept.get(forms.get(w))))
     for symbols in (2, None):
-        found = spelling.group_spellings(spelling.count_words(docs), symbols=symbols)
+        found = spelling.group_spellings(spelling.count_words(spelling.words_of(docs)), symbols=symbols)
         assert {tuple(row) for row in found.collect()} == expected
-    assert spelling.group_spellings(spelling.count_words(docs.where("false"))).collect() == []
+    assert spelling.group_spellings(spelling.count_words(spelling.words_of(docs.where("false")))).collect() == []
 
 
 @pytest.mark.parametrize("values", [[3.0], [5.0, 5.0, 1.0], [9.0, 4.0, 4.0, 1e-9, 0.0], list(np.logspace(3, -3, 40))])
