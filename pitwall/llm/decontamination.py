@@ -11,8 +11,8 @@ broadcast in blocks of bounded size.  A larger benchmark takes more blocks, neve
 larger ones.
 
 Tokens are runs of letters and digits, lower-cased.  Items with fewer than
-``MIN_TOKENS`` tokens are too short for the seeds; they are sought as exact copies,
-by a hash of all their tokens.
+``MIN_TOKENS`` tokens are too short for the seeds.  Such words stand in many texts that
+don't come from the benchmark, so they count only where they are all that a document has.
 Null and empty texts on either side match nothing; repeated rows are reported once.
 """
 
@@ -37,15 +37,15 @@ def tokens(text: Column) -> Column:
     return F.split(F.coalesce(words, F.lit("")), " ")
 
 
-def _seeded(df: DataFrame, keep: list[str], short: list[int], items: bool = False) -> DataFrame:
+def _seeded(df: DataFrame, keep: list[str], short: list[int]) -> DataFrame:
     """A row per token position ``at`` and seed: its ``hash``.  ``df`` has ``words``.
 
-    For each size in ``short``, all tokens in a row are hashed too; of ``items``, only those of just that size.
+    Texts and items with as many tokens as ``short`` lists are hashed as a whole too.
     """
     placed = df.select(*keep, "words", F.posexplode("words").alias("at", "first"))
     size = F.size("words")
     fits = [(seed, F.col("at") + seed[-1] < size) for seed in SEEDS]
-    fits += [(range(n), (F.col("at") + n <= size) & (size == n if items else F.lit(True))) for n in short]
+    fits += [(range(n), (F.col("at") == 0) & (size == n)) for n in short]
     hashes = [
         F.when(fit, F.xxhash64(F.lit(k), "first", *[F.get("words", F.col("at") + place) for place in seed[1:]]))
         for k, (seed, fit) in enumerate(fits)
@@ -80,7 +80,7 @@ def find_passages(
     size = F.size("words")
     short = sorted(r[0] for r in items.where(size < MIN_TOKENS).select(size).distinct().collect())
     seeds = staged(
-        _seeded(items, ["item_id"], short, items=True).groupBy("hash").agg(
+        _seeded(items, ["item_id"], short).groupBy("hash").agg(
             F.collect_set(F.struct("item_id", F.col("at").alias("item_at"), F.size("words").alias("item_size"))).alias("places")
         ),
         "benchmark-seeds",

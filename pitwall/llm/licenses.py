@@ -38,7 +38,14 @@ SENTENCES = {
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "gpl2-notice": ["This work is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
     "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
-    "gpl2-or-later": ["either version 2 of the License, or (at your option) any later version."],
+    "gpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;"],
+    "lgpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;",
+                   "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation;"],
+    "version2-or-later": ["either version 2 of the License, or (at your option) any later version."],
+    "version2.1-or-later": ["either version 2.1 of the License, or (at your option) any later version."],
+    "version3-or-later": ["either version 3 of the License, or (at your option) any later version."],
+    "lgpl3-or-later": ["This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "agpl3-or-later": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "gpl3-or-later": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "cc-by-nc4-notice": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
@@ -56,8 +63,13 @@ RULES = {
     "ISC": [["isc-grant"]],
     "GPL-2.0-only": [["gpl2-notice"]],
     "GPL-3.0-only": [["gpl3-notice"]],
-    "GPL-2.0-or-later": [["gpl2-or-later"]],
-    "GPL-3.0-or-later": [["gpl3-or-later"]],
+    # A version counts only right after the licence that it belongs to.
+    "GPL-2.0-or-later": [["gpl-grant", "version2-or-later"]],
+    "GPL-3.0-or-later": [["gpl3-or-later"], ["gpl-grant", "version3-or-later"]],
+    "LGPL-2.0-or-later": [["lgpl-grant", "version2-or-later"]],
+    "LGPL-2.1-or-later": [["lgpl-grant", "version2.1-or-later"]],
+    "LGPL-3.0-or-later": [["lgpl3-or-later"], ["lgpl-grant", "version3-or-later"]],
+    "AGPL-3.0-or-later": [["agpl3-or-later"]],
     "MPL-2.0": [["mpl2-notice"]],
     "CC-BY-4.0": [["cc-by4-notice"]],
     "CC-BY-NC-4.0": [["cc-by-nc4-notice"]],
@@ -83,6 +95,11 @@ PARAGRAPH_END = r"\n[ \t#*/;-]*\n"
 COPYRIGHT_LINE = r"(?m)^([^\n]*(?i:copyright)[ \t]*(?:\([cC]\)|©|[0-9]{4})[^\n]*|[ \t#*/;-]*Copyright[ \t]+(?:\p{Lu}|by )[^\n]*)\n(?![ \t#*/;-]*[a-z])"
 
 
+#: A line break with the white space before it and what leads the next line.  It can't start within a run of blanks,
+#: so that long runs are passed once.
+LINE_BREAK = r"(?<![ \t\x0B\f\r])[ \t\x0B\f\r]*+\n[\s#*/;-]*+"
+
+
 def normalised(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
@@ -116,7 +133,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.col(text_col)
     # Comment signs at the start of a line aren't part of a sentence that goes on there.
     ended = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, "$1.\n"), PARAGRAPH_END, ".\n")
-    joined = F.regexp_replace(ended, r"\s*\n[\s#*/;-]*", " ")
+    joined = F.regexp_replace(ended, LINE_BREAK, " ")
     by_line = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.split(line, SENTENCE_END)))
     worth = F.coalesce(F.lower(text).rlike(STEMS), F.lit(False))
     none = F.array().cast("array<string>")

@@ -11,7 +11,7 @@ that the driver holds one block at most.  Each task returns its nearest few for
 
 Vectors take no part if they are null or zero, hold a null, infinite or undefined
 component, or don't have the usual number of components.  A repeated id counts as
-the same vector's: such rows are no neighbours of each other.
+the same vector's: such rows are no neighbours of each other, and as a query it is answered once.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ class Search:
 
 def search(index: DataFrame, centre: np.ndarray, queries: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` nearest to each of ``queries`` (rows of the index): ``query_id``, ``rank``, ``vec_id``, ``score``."""
-    spark, queries = index.sparkSession, queries.select("vec_id", "embedding")
+    spark, queries = index.sparkSession, queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = max(1, -(-queries.count() // BLOCK))
     path, schema = new_run_folder(spark, "nearest"), "query_id long, rank int, vec_id long, score double"
     spark.createDataFrame([], schema).write.parquet(path)

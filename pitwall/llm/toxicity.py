@@ -142,16 +142,12 @@ def fit(
     return ToxicityModel((embeddings @ (softmax[1] - softmax[0])).astype(np.float64), float(bias[1] - bias[0]))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_chars: int = 20_000) -> ToxicityModel:
-    """Fit to a random sample of at most ``max_docs`` labelled documents that aren't held out.
-
-    Documents over ``max_chars`` are left out of the sample, to bound its size;
-    they are scored like all others.
-    """
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> ToxicityModel:
+    """Fit to a random sample of at most ``max_docs`` labelled documents, long ones included, that aren't held out."""
     marked = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     picked = marked.where(learnable(F.col("doc_id"))).orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id", "toxic").limit(max_docs)
     rows = (
-        docs.select("doc_id", "text").where(F.length("text") <= max_chars)
+        docs.select("doc_id", "text").where("text IS NOT NULL")
         .join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic").limit(2 * max_docs).toPandas()
         .sort_values(["doc_id", "text"], kind="stable").sample(frac=1, random_state=1)
     )

@@ -89,10 +89,16 @@ def test_leaks_of_the_same_passage(spark):
 def test_leaks_of_short_items(spark):
     item = "a b c d e f g h i j".split()
     texts = [" ".join("x" if k in changed else w for k, w in enumerate(item)) for changed in ((3, 4), (5, 7), (2, 5, 8))]
-    docs = spark.createDataFrame(list(enumerate([*texts, "so One, two three!", "one two four", ""])), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate([*texts, "One, two three!", "so one two three", "one two four", "Four.", ""])), "doc_id long, text string")
     items = spark.createDataFrame([(1, " ".join(item)), (2, "one two three"), (3, ""), (4, "four")], "item_id long, text string")
     found = decontamination.find_passages(docs, items)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 1), (3, 2), (4, 4)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 1), (3, 2), (6, 4)}
+
+
+def test_a_word_of_the_benchmark_empties_no_corpus(spark):
+    docs = spark.createDataFrame([(k, f"yes, text {k} of a made-up corpus says yes") for k in range(50)] + [(50, "Yes!")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes")], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()) == list(range(50))
 
 
 def test_mix_of_an_empty_corpus(spark):

@@ -92,13 +92,18 @@ def test_nearest_match_brute_force(spark):
     x = np.concatenate([r.normal(size=(1500, 24)), np.ones((40, 24))])
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     index, centre = nearest.build_index(vectors)
-    found = nearest.search(index, centre, index.where("vec_id % 50 = 0")).collect()
+    queries = index.where("vec_id % 50 = 0")
+    found = nearest.search(index, centre, queries.unionByName(queries.where("vec_id < 200"))).collect()
     hits, total = 0, 0
     for q in range(0, len(x), 50):
         distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
         distance[q] = np.inf
         best = np.lexsort((np.arange(len(x)), distance))[:10]
-        hits += len(set(best) & {row["vec_id"] for row in found if row["query_id"] == q})
+        rows = sorted((row for row in found if row["query_id"] == q), key=lambda row: row["rank"])
+        assert [row["rank"] for row in rows] == list(range(1, 11))
+        assert np.allclose([row["score"] for row in rows], distance[[row["vec_id"] for row in rows]], rtol=1e-12)
+        assert [(row["score"], row["vec_id"]) for row in rows] == sorted((row["score"], row["vec_id"]) for row in rows)
+        hits += len(set(best) & {row["vec_id"] for row in rows})
         total += 10
     assert hits / total >= 0.95
 
@@ -242,6 +247,26 @@ def test_notices_after_company_names(spark):
     assert found == {0: ["rights-reserved"], 1: ["rights-reserved"], 2: ["bsd-endorsement"], 3: ["bsd-endorsement"]}
 
 
+def test_gnu_licences_are_told_apart(spark):
+    notice = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.\n"
+    rows = [notice.format(*x) for x in (("program", "", "2"), ("library", "Library ", "2"), ("library", "Lesser ", "2.1"), ("program", "", "3"))]
+    affero = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published\nby the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    rows += [affero, affero.replace("Affero ", ""), affero.replace("Affero", "Lesser"), "either version 2 of the License, or (at your option) any later version."]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = [r["licenses"] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [["GPL-2.0-or-later"], ["LGPL-2.0-or-later"], ["LGPL-2.1-or-later"], ["GPL-3.0-or-later"],
+                     ["AGPL-3.0-or-later"], ["GPL-3.0-or-later"], ["LGPL-3.0-or-later"], []]
+
+
+def test_long_runs_of_blanks_are_passed_once(spark):
+    import time
+
+    docs = spark.createDataFrame([(1, "license" + " " * 1_000_000 + "x"), (2, "Released under the MIT License." + " \t" * 500_000)], "doc_id long, text string")
+    begun = time.monotonic()
+    assert [r["licenses"] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == [[], ["MIT"]]
+    assert time.monotonic() - begun < 60  # hours, if each blank were a new start
+
+
 def test_known_sentences_pass_the_first_look():
     import re
 
