@@ -6,6 +6,7 @@ import os
 from pitwall.operators import audit
 from pitwall.operators.tables import Warehouse
 from pitwall.plans import refresh
+from pitwall.sources import datasets as D
 from pitwall.sources.landing import TextLanding, open_landing
 
 
@@ -94,3 +95,45 @@ def test_raw_layer_tables_over_text_files(spark, workdir):
     assert counts["drivers"] == (4, 2)
     spark.sql("DROP TABLE raw_text_test.races")
     assert os.path.exists(f"{raw}/2021-03-21/races.csv")
+
+
+def _contents(wh):
+    """All maintained tables without the times of loading."""
+    times = {"ingestion_date", "created_date", "updated_date"}
+    tables = [("processed", ds.name) for ds in D.ALL] + [("presentation", n) for n in refresh.MAINTAINED[len(D.ALL):]]
+    found = {}
+    for layer, name in tables:
+        rows = wh.read(layer, name)
+        found[name] = sorted((str(r) for r in rows.select([c for c in rows.columns if c not in times]).collect()))
+    return found
+
+
+def test_refresh_resumes_after_a_stop_anywhere(spark, workdir, monkeypatch):
+    # The second drop corrects points and holds a driver without a surname, whose NULL name matches nothing.
+    _drop(f"{workdir}/in", "2020-07-06", 18, False)
+    _drop(f"{workdir}/in", "2020-07-13", 15, True)
+    landing = TextLanding(spark, f"{workdir}/in")
+
+    def load(name, stop=None):
+        wh = Warehouse(spark, f"{workdir}/{name}")
+        write = Warehouse.write
+
+        def stopping(self, df, layer, table, **options):
+            write(self, df, layer, table, **options)
+            if table == stop and refresh.completed_dates(self):
+                raise InterruptedError(table)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, "write", stopping)
+            try:
+                refresh.incremental_refresh(wh, landing)
+                assert stop is None
+            except InterruptedError:
+                assert refresh.completed_dates(wh) == {"2020-07-06"}
+        refresh.incremental_refresh(wh, landing)
+        return _contents(wh)
+
+    whole = load("whole")
+    assert whole["race_results"]
+    for table in ("results", "race_results", "driver_standings"):
+        assert load(f"stopped-{table}", table) == whole, table
