@@ -95,9 +95,8 @@ PARAGRAPH_END = r"\n[ \t#*/;-]*\n"
 COPYRIGHT_LINE = r"(?m)^([^\n]*(?i:copyright)[ \t]*(?:\([cC]\)|©|[0-9]{4})[^\n]*|[ \t#*/;-]*Copyright[ \t]+(?:\p{Lu}|by )[^\n]*)\n(?![ \t#*/;-]*[a-z])"
 
 
-#: A line break with the white space before it and what leads the next line.  It can't start within a run of blanks,
-#: so that long runs are passed once.
-LINE_BREAK = r"(?<![ \t\x0B\f\r])[ \t\x0B\f\r]*+\n[\s#*/;-]*+"
+#: A line break with what leads the next line.  White space before it makes no difference to a sentence.
+LINE_BREAK = r"\n[\s#*/;-]*+"
 
 
 def normalised(sentence: str) -> str:
