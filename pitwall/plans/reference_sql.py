@@ -308,13 +308,6 @@ QUALIFY row_number() OVER (
            CASE WHEN CAST(k.file_date AS DATE) <= r.race_date THEN k.file_date END DESC, k.file_date) = 1
 """
 
-DRIVER_SEASON_RESULTS = _with(_RESULTS, _RACE_RESULTS) + """,
-best AS (SELECT driver_name FROM rr WHERE race_year = 2019 AND driver_name IS NOT NULL
-         GROUP BY driver_name ORDER BY sum(points) DESC NULLS LAST, driver_name LIMIT 1)
-SELECT race_id, race_name, race_date, driver_name, team, grid, position, points
-FROM rr JOIN best USING (driver_name) WHERE race_year = 2019
-"""
-
 QUERIES = {
     "results_as_raced": RESULTS_AS_RACED,
     "driver_standings": DRIVER_STANDINGS,
