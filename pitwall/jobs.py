@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import session
 from pitwall.operators import audit, changes, history, tables
-from pitwall.plans import archive, build, ingest, presentation, quarantine, ratings, refresh, reports, sketches
+from pitwall.plans import archive, build, comparisons, forecast, ingest, presentation, quarantine, ratings, refresh, reports, sketches
 from pitwall.sources import datasets as D
 from pitwall.sources import readers
 from pitwall.sources.landing import ParquetLanding
@@ -353,6 +353,34 @@ def pit_stop_strategy(spark, landing_dir) -> DataFrame:
     return reports.pit_stop_strategy(wh.read("processed", "pit_stops"), wh.read("processed", "lap_times"))
 
 
+def race_lead_history(spark, landing_dir) -> DataFrame:
+    """Who led each race from which lap to which."""
+    return comparisons.race_lead_history(_processed(spark, landing_dir, "lap_times"))
+
+
+def stint_pace(spark, landing_dir) -> DataFrame:
+    """Average pace and slowdown per lap in every stint between pit stops."""
+    wh = _wh(spark, landing_dir)
+    return comparisons.stint_pace(wh.read("processed", "pit_stops"), wh.read("processed", "lap_times"))
+
+
+def teammate_comparison(spark, landing_dir) -> DataFrame:
+    """How often each of two team-mates was ahead, season by season."""
+    wh = _wh(spark, landing_dir)
+    return comparisons.teammate_comparison(*[wh.read("processed", n) for n in ("results", "qualifying", "races")])
+
+
+def split_standings(spark, landing_dir) -> DataFrame:
+    """Drivers whose season is split over several spellings of their name, with their standing if it were whole."""
+    return comparisons.split_standings(_presentation(spark, landing_dir, "driver_standings"))
+
+
+def points_finish_forecast(spark, landing_dir) -> DataFrame:
+    """Each entry's chance of a top-ten finish in the latest season, learned from all earlier ones."""
+    wh = _wh(spark, landing_dir)
+    return forecast.points_finish_forecast(*[wh.read("processed", n) for n in ("results", "races", "qualifying")])
+
+
 def driver_season_points_progression(spark, landing_dir) -> DataFrame:
     """Running points total per driver through each season, for title-race charts."""
     wh = _wh(spark, landing_dir)

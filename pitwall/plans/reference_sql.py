@@ -308,7 +308,55 @@ QUALIFY row_number() OVER (
            CASE WHEN CAST(k.file_date AS DATE) <= r.race_date THEN k.file_date END DESC, k.file_date) = 1
 """
 
+RACE_LEAD_HISTORY = _with(_fact_final("lap_times", "raceId, driverId, lap")) + """,
+led AS (
+  SELECT raceId, lap, min(driverId) AS driverId FROM lap_times_final
+  WHERE position = 1 GROUP BY raceId, lap HAVING count(*) = 1),
+-- A run starts where the lap before had another leader, or none that is known.
+starts AS (
+  SELECT *, CASE WHEN lag(lap) OVER w = lap - 1 AND lag(driverId) OVER w = driverId THEN 0 ELSE 1 END AS starts
+  FROM led WINDOW w AS (PARTITION BY raceId ORDER BY lap)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY raceId ORDER BY lap) AS run FROM starts)
+SELECT raceId AS race_id, min(driverId) AS driver_id, min(lap) AS first_lap, max(lap) AS last_lap,
+       CAST(max(lap) - min(lap) + 1 AS INTEGER) AS laps_led
+FROM runs GROUP BY raceId, run
+"""
+
+TEAMMATE_COMPARISON = _with(_CURRENT, _RESULTS, _fact_final("qualifying", "qualifyId, raceId")) + """,
+years AS (SELECT raceId, min(year) AS race_year FROM cur_races GROUP BY raceId),
+raced AS (SELECT * FROM res_final QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) = 1),
+timed AS (SELECT * FROM qualifying_final QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY qualifyId) = 1)
+SELECT y.race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b,
+       CAST(count(*) AS BIGINT) AS races,
+       CAST(count(*) FILTER (WHERE a.positionOrder < b.positionOrder) AS BIGINT) AS a_ahead,
+       CAST(count(*) FILTER (WHERE b.positionOrder < a.positionOrder) AS BIGINT) AS b_ahead,
+       CAST(count(*) FILTER (WHERE qa.position < qb.position) AS BIGINT) AS a_qualified_ahead,
+       CAST(count(*) FILTER (WHERE qb.position < qa.position) AS BIGINT) AS b_qualified_ahead
+FROM raced a
+JOIN raced b ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId
+JOIN years y ON y.raceId = a.raceId
+LEFT JOIN timed qa ON qa.raceId = a.raceId AND qa.driverId = a.driverId
+LEFT JOIN timed qb ON qb.raceId = b.raceId AND qb.driverId = b.driverId
+GROUP BY ALL
+"""
+
+SPLIT_STANDINGS = _with(_RESULTS, _RACE_RESULTS) + f""",
+stood AS ({_standings("driver_name, driver_nationality")}),
+whole AS (
+  SELECT race_year, upper(regexp_replace(trim(driver_name, ' '), ' +', ' ', 'g')) AS name, driver_nationality,
+         list_sort(list(DISTINCT driver_name)) AS spellings, sum(total_points) AS total_points,
+         CAST(sum(wins) AS BIGINT) AS wins
+  FROM stood GROUP BY ALL)
+SELECT race_year, name, driver_nationality, spellings, total_points, wins, rank
+FROM (SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+      FROM whole)
+WHERE len(spellings) > 1
+"""
+
 QUERIES = {
+    "race_lead_history": RACE_LEAD_HISTORY,
+    "teammate_comparison": TEAMMATE_COMPARISON,
+    "split_standings": SPLIT_STANDINGS,
     "results_as_raced": RESULTS_AS_RACED,
     "driver_standings": DRIVER_STANDINGS,
     "constructor_standings": CONSTRUCTOR_STANDINGS,
