@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import session
 from pitwall.operators import audit, changes, history, tables
-from pitwall.plans import archive, build, comparisons, forecast, ingest, presentation, quarantine, ratings, refresh, reports, sketches
+from pitwall.plans import archive, build, comparisons, forecast, ingest, points, presentation, quarantine, ratings, refresh, reports, sketches
 from pitwall.sources import datasets as D
 from pitwall.sources import readers
 from pitwall.sources.landing import ParquetLanding
@@ -353,6 +353,13 @@ def pit_stop_strategy(spark, landing_dir) -> DataFrame:
     return reports.pit_stop_strategy(wh.read("processed", "pit_stops"), wh.read("processed", "lap_times"))
 
 
+def driver_standings_after_drop(spark, landing_dir, file_date: str | None = None) -> DataFrame:
+    """Driver standings as they stood after an earlier drop, by default the one before the latest."""
+    dates = build.landing(spark, landing_dir).dates()
+    ledger = _presentation(spark, landing_dir, points.LEDGER)
+    return presentation.driver_standings_from_ledger(ledger.filter(F.col("file_date") <= (file_date or dates[-2:][0])))
+
+
 def race_lead_history(spark, landing_dir) -> DataFrame:
     """Who led each race from which lap to which."""
     return comparisons.race_lead_history(_processed(spark, landing_dir, "lap_times"))

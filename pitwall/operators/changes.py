@@ -16,7 +16,7 @@ per copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -203,6 +203,7 @@ def merge_into(
     on_insert: Mapping[str, Column] | None = None,
     conflict: str = "target",
     written_before: Column | None = None,
+    before_write: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> MergeOutcome:
     """Upsert ``source`` into a stored table, creating it if absent.
 
@@ -219,6 +220,9 @@ def merge_into(
     ``written_before`` is true for stored rows that this very load wrote in an
     earlier attempt.  Those that the merge would add again, as their key is NULL or
     occurs more than once in the source, are replaced; so a repeated load changes nothing.
+
+    ``before_write`` gets the stored rows and the staged source once nothing speaks against the
+    merge and before it changes the table.
     """
     spark = wh.spark
     staging = wh.staging(f"merge-{table}")
@@ -230,6 +234,8 @@ def merge_into(
             raise MergeConflict(f"{layer}.{table}: the source has several rows for one key {tuple(keys)}")
         if not exists:
             empty_target = spark.createDataFrame([], source.schema)
+            if before_write:
+                before_write(empty_target, src)
             created = merged_rows(empty_target, src, keys, update_columns, insert_columns, on_update, on_insert)
             wh.write(created, layer, table, partition_by=partition_by)
             return MergeOutcome(True, src_rows, source_parts, source_parts)
@@ -242,6 +248,8 @@ def merge_into(
                 raise MergeConflict(f"{layer}.{table}: a stored row matches several source rows on {tuple(keys)}")
         if src_rows == 0:
             return MergeOutcome(False, 0, [], [])
+        if before_write:
+            before_write(target_all, src)
         if not partition_by:
             merged = stage(spark, merged_rows(target_all, src, keys, update_columns, insert_columns, on_update, on_insert),
                            f"{staging}/merged")

@@ -1,8 +1,8 @@
 """Presentation tables: race results, standings and the era-neutral score.
 
 Each is maintained per drop.  Race results merge the drop's results joined to
-their dimensions; standings recompute only the seasons the drop touched and
-replace those season partitions whole; the score table merges the drop's
+their dimensions; standings are summed from the ledger of points for the seasons
+the drop touched and replace those season partitions whole; the score table merges the drop's
 top-ten finishes, keeping when a row was created and last updated.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.sources.schemas import schema
@@ -20,6 +20,7 @@ from pitwall.functions import expressions as X
 from pitwall.operators.changes import merge_into, overwrite_partitions, touched_values
 from pitwall.operators.parallel import side_by_side
 from pitwall.operators.tables import Warehouse
+from pitwall.plans import points
 
 RACE_RESULTS_SCHEMA = schema(
     "race_id BIGINT, race_year INT, race_name STRING, race_date TIMESTAMP, circuit_location STRING, "
@@ -53,6 +54,7 @@ PRESENTATION = {
     "constructor_standings": (CONSTRUCTOR_STANDINGS_SCHEMA, "race_year"),
     "calculated_race_results": (CALCULATED_SCHEMA, "race_year"),
     "standings_changes": (STANDINGS_CHANGES_SCHEMA, "file_date"),
+    points.LEDGER: (points.LEDGER_SCHEMA, "file_date"),
 }
 
 
@@ -103,29 +105,34 @@ def race_results_rows(
     )
 
 
-def merge_race_results(wh: Warehouse, rows: DataFrame, file_date: str):
-    """Merge one drop on (race_id, driver_name); a stored row matched twice fails the drop."""
+def merge_race_results(wh: Warehouse, rows: DataFrame, file_date: str, loaded_before: bool = False):
+    """Merge one drop on (race_id, driver_name); a stored row matched twice fails the drop.
+
+    The ledger of points gets what the drop changes.  It is rebuilt instead where it can't tell:
+    for race results stored before there was a ledger, and for a drop that is loaded again
+    (``loaded_before``), perhaps with other rows.
+    """
     declare_presentation(wh)
-    return merge_into(
-        wh, "presentation", "race_results", rows, ("race_id", "driver_name"), partition_by="race_year", conflict="target",
+    keys = ("race_id", "driver_name")
+    rebuild = loaded_before or (wh.exists("presentation", "race_results") and not wh.exists("presentation", points.LEDGER))
+    outcome = merge_into(
+        wh, "presentation", "race_results", rows, keys, partition_by="race_year", conflict="target",
         written_before=F.col("file_date") == file_date,
+        before_write=None if rebuild else lambda target, source: points.record(wh, file_date, target, source, keys),
     )
+    if rebuild:
+        points.restate(wh)
+    return outcome
 
 
 # ------------------------------------------------------------------ standings
 def standings(race_results: DataFrame, group: list[str]) -> DataFrame:
-    """Season totals per group, ranked by points then wins within each season.
-
-    ``wins`` counts first places (0 when none); NULL totals rank last.  A
-    season holds a few dozen groups, so the per-season window is small even
-    when one season has far more results than the others.
-    """
+    """Season totals per group, ranked by points then wins within each season; ``wins`` counts first places."""
     agg = race_results.groupBy("race_year", *group).agg(
         F.sum("points").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    w = Window.partitionBy("race_year").orderBy(F.desc_nulls_last("total_points"), F.desc("wins"))
-    return agg.withColumn("rank", F.rank().over(w))
+    return points.ranked(agg)
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:
@@ -142,7 +149,15 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, ["team"]).select(*CONSTRUCTOR_STANDINGS_SCHEMA.fieldNames())
 
 
-STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
+def driver_standings_from_ledger(ledger: DataFrame) -> DataFrame:
+    return points.standings(ledger, ["driver_name", "driver_nationality"]).select(*DRIVER_STANDINGS_SCHEMA.fieldNames())
+
+
+def constructor_standings_from_ledger(ledger: DataFrame) -> DataFrame:
+    return points.standings(ledger, ["team"]).select(*CONSTRUCTOR_STANDINGS_SCHEMA.fieldNames())
+
+
+STANDINGS = {"driver_standings": driver_standings_from_ledger, "constructor_standings": constructor_standings_from_ledger}
 
 
 def standings_changes(before: DataFrame, after: DataFrame, file_date: str) -> DataFrame:
@@ -164,7 +179,7 @@ def standings_changes(before: DataFrame, after: DataFrame, file_date: str) -> Da
 
 
 def refresh_standings(wh: Warehouse, seasons: list, file_date: str) -> None:
-    """Recompute the given seasons from stored race results and replace them whole.
+    """Sum the given seasons from the ledger of points and replace them whole.
 
     What the drop changed in the driver standings is recorded first, so that a
     rerun after a failure compares with the same earlier state.
@@ -172,13 +187,12 @@ def refresh_standings(wh: Warehouse, seasons: list, file_date: str) -> None:
     declare_presentation(wh)
     if not seasons:
         return
-    # The literal season list prunes race_results to the touched partitions.
-    season_rows = wh.read("presentation", "race_results").filter(F.col("race_year").isin(seasons))
+    ledger = wh.read("presentation", points.LEDGER).filter(F.col("race_year").isin(seasons))
     before = wh.read("presentation", "driver_standings").filter(F.col("race_year").isin(seasons))
-    changes = standings_changes(before, driver_standings(season_rows), file_date)
+    changes = standings_changes(before, driver_standings_from_ledger(ledger), file_date)
     overwrite_partitions(wh, "presentation", "standings_changes", changes, "file_date")
     side_by_side({
-        name: partial(overwrite_partitions, wh, "presentation", name, build(season_rows), "race_year")
+        name: partial(overwrite_partitions, wh, "presentation", name, build(ledger), "race_year")
         for name, build in STANDINGS.items()
     })
 

@@ -66,6 +66,7 @@ def refresh_date(
     """Apply one drop to all twelve tables; returns its ledger rows."""
     load_time = load_time or X.utc_now()
     presentation.declare_presentation(wh)
+    loaded_before = file_date in completed_dates(wh)
     loaded = ingest.load_drop(wh, landing, file_date, data_source, load_time, at_once=len(D.ALL))
     reports = {r.table_name: r for r in loaded}
     rows = [(file_date, r.table_name, r.drop_rows, r.drop_rows, r.stored_rows, r.status, load_time) for r in reports.values()]
@@ -79,7 +80,7 @@ def refresh_date(
     def results() -> tuple[int, str]:
         rows = presentation.race_results_rows(results_d, races, circuits, drivers, constructors, load_time)
         try:
-            outcome = presentation.merge_race_results(wh, rows, file_date)
+            outcome = presentation.merge_race_results(wh, rows, file_date, loaded_before)
         except MergeConflict:
             return 0, "rejected"
         presentation.refresh_standings(wh, outcome.source_partitions, file_date)
