@@ -10,6 +10,9 @@ long the word is.  Neighbours that no word of the corpus has are dropped before
 by a bitmap of fixed size; where the vocabulary outgrows it, more neighbours are joined, and
 the result stays the same.
 
+Tables with a row per word are joined by sorting.  Their files may be small enough for a
+broadcast, but their rows take many times that memory where a broadcast is put together.
+
 Words are runs of Latin letters, with A to Z lower-cased and accented letters kept as they are.
 Null and empty texts have no words.  Repeated rows count again.
 """
@@ -104,9 +107,9 @@ def near_words(words: DataFrame, symbols: int | None = None) -> DataFrame:
     bit = F.pmod("code", F.lit(BITS))
     taken = reduced.groupBy(F.shiftright(bit, 6).alias("at")).agg(
         F.expr(f"bit_or(shiftleft(1L, cast(pmod(code, {BITS}) % 64 as int)))").alias("bits")
-    ).toPandas()
+    ).toArrow()  # up to a million rows, which would take far more memory as Python objects
     bitmap = np.zeros(BITS // 64, np.int64)
-    bitmap[taken["at"].to_numpy(np.int64)] = taken["bits"].to_numpy(np.int64)
+    bitmap[taken["at"].to_numpy()] = taken["bits"].to_numpy()
     sent = words.sparkSession.sparkContext.broadcast(bitmap)
 
     def generate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,7 +126,7 @@ def near_words(words: DataFrame, symbols: int | None = None) -> DataFrame:
                 yield pd.DataFrame({"word": group.to_numpy()[found["row"]], "code": found["code"]})
 
     met = reduced.select("word").mapInPandas(generate, "word string, code long").join(
-        reduced.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "code"), "code"
+        reduced.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "code").hint("merge"), "code"
     )
     return met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
@@ -136,7 +139,7 @@ def follow(forms: DataFrame) -> DataFrame:
     at = staged(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = at.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        after = staged(at.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling-roots")
+        after = staged(at.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling-roots")
         if after.where("next IS NOT NULL").isEmpty():
             return after.select("word", "root")
         at = after.select("word", "root")
@@ -154,13 +157,13 @@ def group_spellings(words: DataFrame, times: int = 2, symbols: int | None = None
     )
     fits = -F.col("best.n") >= F.col("n") * times
     found = staged(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(fits, F.col("best.near")).alias("form"),
             F.when(fits, -F.col("best.n")).alias("form_n"),
         ),
         "spelling-forms",
     )
     roots = follow(found.where("form IS NOT NULL"))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -98,3 +98,11 @@ def test_whitened_vectors_match_a_plain_version(spark):
         assert abs(row["explained"] - values[k] / values.sum()) < 1e-9
     assert whitening.whiten(vectors.where("vec_id >= 900")).collect() == []
     assert whitening.whiten(vectors.where("vec_id = 5")).collect() == []
+
+
+def test_the_vocabulary_is_never_broadcast(spark):
+    words = spark.createDataFrame([("engine", 9), ("engin", 3), ("enginee", 3), ("tyres", 4)], "word string, n long")
+    found = spelling.group_spellings(words)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    assert "Broadcast" not in spelling.near_words(words)._jdf.queryExecution().toString()
+    assert {r["word"]: r["root"] for r in found.collect()} == {w: "engine" if w != "tyres" else w for w in ("engine", "engin", "enginee", "tyres")}
