@@ -127,3 +127,11 @@ def test_drop_partitions_append(spark, workdir):
     wh.write(spark.createDataFrame([(1, "a", 0), (2, "b", 1)], SCHEMA), "t", "x", partition_by="part")
     changes.drop_partitions_append(wh, "t", "x", spark.createDataFrame([(3, "c", 1)], SCHEMA), "part")
     assert _rows(wh) == [(1, "a", 0), (3, "c", 1)]
+
+
+def test_merge_leaves_a_large_target_where_it_is(spark, workdir):
+    spark.range(100_000).selectExpr("id AS k", "id AS v").write.parquet(f"{workdir}/target")
+    spark.range(99_990, 100_010).selectExpr("id AS k", "-id AS v").write.parquet(f"{workdir}/source")
+    merged = changes.merged_rows(spark.read.parquet(f"{workdir}/target"), spark.read.parquet(f"{workdir}/source"), ["k"])
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().toString()
+    assert merged.agg(F.count("k"), F.count_if(F.col("v") < 0)).first() == (100_010, 20)
