@@ -13,9 +13,10 @@ up rows of a fixed table that its hash selects, so that any number of words diff
 ``Z`` makes the probabilities sum to 1.  It is the mean of ``exp(fit)`` over the
 corpus, estimated from ``ANCHORS`` words, frequent ones with their true shares.
 
-The network is trained in all tasks at once on words masked at random in every
-document, to tell them from other words of the texts.  After each round, the tasks'
-rows are averaged, weighted by how often each was used.
+The network is trained in all tasks at once to tell each word of every document from
+other words of the texts.  Each round takes its part of the words, drawn at random, so
+that all rounds together go through the whole corpus.  After each round, the tasks' rows
+are averaged, weighted by how often each was used.
 
 Words are what stands between ASCII white space, A to Z lower-cased.  A null or
 empty text has no words and a log-probability of 0.  Repeated rows each get their
@@ -144,24 +145,31 @@ class Trainer:
         """Make the ``target`` words fit what is around them better than ``others``, drawn from the texts."""
         own, other = own_rows(target), own_rows(others)
         hidden, vector, against = self.net.around(around), self.net.own(own), self.net.own(other)
-        p = np.exp(hidden @ against.T)
-        fit = np.exp((hidden * vector).sum(axis=1))
+        p = hidden @ against.T
+        np.exp(p, out=p)
+        fit = np.exp(np.einsum("ij,ij->i", hidden, vector))
         total = fit + p.sum(axis=1)
         p /= total[:, None]
         missing = (fit / total - 1)[:, None]
         back = (missing * vector + p @ against) * (1 - hidden * hidden)
-        gradients = [back] * len(around) + [missing * hidden] * PARTS + [p.T @ hidden] * PARTS
-        self._move(np.concatenate([*around, *own, *other]), np.concatenate(gradients))
-
-    def _move(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
+        self._move([(around, back), (own, missing * hidden), (other, p.T @ hidden)])
+
+    def _move(self, parts: list[tuple[list[np.ndarray], np.ndarray]]) -> None:
+        """Change the table; each part has lists of rows that share their gradients."""
+        begins = np.cumsum([0] + [len(gradient) for _, gradient in parts])
+        places = np.concatenate([np.arange(b, b + len(g)) for b, (lists, g) in zip(begins, parts, strict=False) for _ in lists])
+        rows = np.concatenate([x for lists, _ in parts for x in lists])
+        # Numbers of 16 bits, which hold any row, are sorted several times faster.
+        order = np.argsort(rows.astype(np.uint16), kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        gradient, rows = np.add.reduceat(gradients[order], first, axis=0), rows[first]
+        gradient = np.add.reduceat(np.concatenate([g for _, g in parts])[places[order]], first, axis=0)
+        rows = rows[first]
         self.used[rows] += np.diff(first, append=len(order))
-        self.seen[rows] += gradient * gradient
+        seen = self.seen[rows] + gradient * gradient
+        self.seen[rows] = seen
         # Bounded weights keep the fit in the range of float32's exp.
-        self.net.table[rows] = np.clip(self.net.table[rows] - self.rate * gradient / np.sqrt(self.seen[rows]), -0.8, 0.8)
+        self.net.table[rows] = np.clip(self.net.table[rows] - self.rate * gradient / np.sqrt(seen), -0.8, 0.8)
 
 
 def _averaged(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,9 +182,15 @@ def _averaged(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"slice": pd.Series(list(sums), dtype="int32"), "data": pd.Series(means, dtype=object)})
 
 
-def train(encoded: DataFrame, rounds: int = 2, masked: float = 0.0625, step: int = 1024) -> Network:
-    """Train on ``masked`` of the words of every document in each round."""
+def in_turn(drawn: np.ndarray, turn: int, masked: float) -> np.ndarray:
+    """Which words a round takes, by a number from 0 to 1 drawn for each: ``masked`` of them, those after the last round's."""
+    return (drawn - turn * masked) % 1 < masked
+
+
+def train(encoded: DataFrame, rounds: int = 2, masked: float | None = None, step: int = 1024) -> Network:
+    """Train on ``masked`` of the words of every document in each round; by default, on every word once in all rounds."""
     context = encoded.sparkSession.sparkContext
+    masked = masked or 1 / rounds
     net = Network.initial()
     for turn in range(rounds):
         start = context.broadcast(net.table)
@@ -185,7 +199,9 @@ def train(encoded: DataFrame, rounds: int = 2, masked: float = 0.0625, step: int
             trainer, random = Trainer(Network(start.value)), np.random.default_rng(turn)
             for batch in batches:
                 row, every = _with_edges(list(batch["words"]))
-                at = random.permutation(every[random.random(len(every)) < masked])
+                # The same numbers in every round, whichever task has the rows.
+                drawn = np.random.default_rng(len(every)).random(len(every))
+                at = random.permutation(every[in_turn(drawn, turn, masked)])
                 for begin in range(0, len(at), step):
                     part = at[begin : begin + step]
                     others = every[random.integers(0, len(every), ANCHORS)]

@@ -272,3 +272,23 @@ def test_known_sentences_pass_the_first_look():
 
     for texts in licenses.SENTENCES.values():
         assert all(re.search(licenses.STEMS, t.lower()) or "cc by" in t.lower() for t in texts)
+
+
+def test_all_rounds_of_training_take_every_word_once():
+    drawn = np.random.default_rng(3).random(10_000)
+    for rounds in (1, 2, 3):
+        taken = sum(lm_scoring.in_turn(drawn, turn, 1 / rounds).astype(int) for turn in range(rounds))
+        assert (taken == 1).all()
+
+
+def test_training_takes_every_word(spark, monkeypatch):
+    encoded = lm_scoring.encode(spark.createDataFrame([(i, "one two three four five six seven") for i in range(40)], "doc_id long, text string"))
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counting(lm_scoring.Trainer):
+        def step(self, around, target, others):
+            seen.add(len(target))
+
+    monkeypatch.setattr(lm_scoring, "Trainer", Counting)
+    lm_scoring.train(encoded)
+    assert seen.value == 280
