@@ -135,3 +135,49 @@ def test_merge_leaves_a_large_target_where_it_is(spark, workdir):
     merged = changes.merged_rows(spark.read.parquet(f"{workdir}/target"), spark.read.parquet(f"{workdir}/source"), ["k"])
     assert "SortMergeJoin" not in merged._jdf.queryExecution().toString()
     assert merged.agg(F.count("k"), F.count_if(F.col("v") < 0)).first() == (100_010, 20)
+
+
+def _no_write(*args, **kwargs):
+    raise AssertionError("the staged rows were written a second time")
+
+
+def test_new_table_takes_the_staged_files(spark, workdir, monkeypatch):
+    wh = _wh(spark, workdir)
+    monkeypatch.setattr(wh, "write", _no_write)
+    rows = [(1, "a", 0), (2, "b", 1), (None, "c", 1), (None, "c", 1)]
+    out = changes.merge_into(wh, "t", "x", spark.createDataFrame(rows, SCHEMA), ["k"], partition_by="part",
+                             partition_follows_key=True, conflict="source")
+    assert (out.created, out.source_rows, out.touched_partitions) == (True, 4, [0, 1])
+    assert sorted(_rows_as_text(wh)) == sorted(map(str, rows))
+
+
+def _rows_as_text(wh):
+    return [str(tuple(r)) for r in wh.read("t", "x").collect()]
+
+
+def test_new_table_from_an_empty_source(spark, workdir):
+    wh = _wh(spark, workdir)
+    out = changes.merge_into(wh, "t", "x", spark.createDataFrame([], SCHEMA), ["k"], partition_by="part",
+                             partition_follows_key=True, conflict="source")
+    assert (out.created, out.source_rows) == (True, 0)
+    assert wh.exists("t", "x") and _rows(wh) == []
+
+
+def test_merge_joins_only_the_slices_of_the_source(spark, workdir, monkeypatch):
+    wh = Warehouse(spark, workdir)
+    wh.declare("t", "x", schema("race BIGINT, k BIGINT, v STRING, part INT"), "part")
+
+    def merge(rows):
+        source = spark.createDataFrame(rows, "race BIGINT, k BIGINT, v STRING, part INT")
+        changes.merge_into(wh, "t", "x", source, ["race", "k"], partition_by="part", partition_follows_key=True,
+                           slice_by="race", conflict="source")
+
+    merge([(1, 1, "a", 0), (1, 2, "b", 0), (2, 1, "c", 0), (None, 1, "d", 0), (9, 1, "e", 1)])
+    joined = []
+    plain = changes.merged_rows
+    monkeypatch.setattr(changes, "merged_rows", lambda target, *rest: joined.append(target.count()) or plain(target, *rest))
+    merge([(1, 1, "A", 0), (3, 1, "f", 0), (None, 1, "g", 0)])
+    assert joined == [2]
+    assert sorted(_rows_as_text(wh)) == sorted(map(str, [
+        (1, 1, "A", 0), (1, 2, "b", 0), (2, 1, "c", 0), (3, 1, "f", 0), (None, 1, "d", 0), (None, 1, "g", 0), (9, 1, "e", 1),
+    ]))
