@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.tables import stage
@@ -35,15 +35,12 @@ def raw_keys(ds: D.Dataset) -> list[str]:
 def mark_conflicts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each distinct row once, with its number of ``copies`` and whether its key is ``conflicting``.
 
-    Keys are counted by partial aggregation, and only repeated ones are joined
-    back, so a key with very many rows is no single task's work.
+    The rows are laid out by key first.  Equal rows share their key, so both repeats and
+    conflicts are found where the rows then lie, and this is the only time that they are shuffled.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    # Structs compare NULL fields as equal, which plain key columns don't.
-    distinct = distinct.withColumn("key", F.struct("file_date", *keys))
-    repeated = distinct.groupBy("key").count().filter(F.col("count") > 1).select("key", F.lit(True).alias("conflicting"))
-    marked = distinct.join(repeated, "key", "left").drop("key")
-    return marked.withColumn("conflicting", F.coalesce("conflicting", F.lit(False)))
+    distinct = rows.repartitionByRange(*keys).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    same_key = Window.partitionBy("file_date", *keys)
+    return distinct.withColumn("conflicting", F.count(F.lit(1)).over(same_key) > 1)
 
 
 def _snapshot_of(landing: Landing, dimension: D.Dataset) -> Column:
@@ -80,13 +77,14 @@ def check_drops(landing: Landing, out: str) -> DataFrame:
         aside = marked.filter("conflicting").select(F.lit(ds.name).alias("table_name"), *columns)
         aside.write.parquet(f"{out}/quarantine/{ds.name}.parquet")
         conflicting = F.col("conflicting").cast("long")
-        found = mark_orphans(marked, landing, ds).select(
-            "file_date", F.lit(ds.name).alias("table_name"),
-            F.col("copies").alias("received_rows"), (F.col("copies") - 1).alias("repeated_rows"),
-            conflicting.alias("conflicting_rows"), (1 - conflicting).alias("accepted_rows"),
-            (F.col("orphan") & ~F.col("conflicting")).cast("long").alias("orphan_rows"),
+        # Whether a row is an orphan follows from its references, so rows are added up by those before they are looked up.
+        references = [c for c, dimension in REFERENCES.items() if dimension is not ds and c in columns]
+        sums = marked.groupBy("file_date", *references).agg(
+            F.sum("copies").alias("received_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            F.sum(conflicting).alias("conflicting_rows"), F.sum(1 - conflicting).alias("accepted_rows"),
         )
-        counts.append(found.groupBy("file_date", "table_name").agg(*[F.sum(c).alias(c) for c in COUNTS]))
+        found = mark_orphans(sums, landing, ds).withColumn("orphan_rows", F.when(F.col("orphan"), F.col("accepted_rows")).otherwise(0))
+        counts.append(found.groupBy("file_date", F.lit(ds.name).alias("table_name")).agg(*[F.sum(c).alias(c) for c in COUNTS]))
     found = stage(landing.spark, reduce(DataFrame.unionByName, counts), f"{out}/counts")
     # A dataset missing from a drop gets a row of zeros.
     expected = found.select("file_date").distinct().select("file_date", names, *[F.lit(0).cast("long").alias(c) for c in COUNTS])

@@ -56,6 +56,19 @@ def test_conflicting_rows_are_set_aside(spark, workdir):
     assert {(r.table_name, r.file_date) for r in aside} == {("pit_stops", "2024-01-14")} and len(aside) == 4
 
 
+def test_rows_are_shuffled_once_to_find_conflicts(spark):
+    # Made-up laps of two drops.
+    rows = spark.createDataFrame(
+        [(10, 5, 1, "d")] * 2 + [(10, 5, 2, "d"), (None, 5, 1, "d"), (None, 5, 1, "e")],
+        "race long, driver long, lap int, file_date string",
+    )
+    marked = quarantine.mark_conflicts(rows, ["race", "driver"])
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(r) for r in marked.collect()} == {
+        (10, 5, 1, "d", 2, True), (10, 5, 2, "d", 1, True), (None, 5, 1, "d", 1, False), (None, 5, 1, "e", 1, False),
+    }
+
+
 def test_changes_between_two_standings(spark):
     def table(*rows):
         return spark.createDataFrame(rows, presentation.DRIVER_STANDINGS_SCHEMA)
