@@ -181,3 +181,57 @@ def test_merge_joins_only_the_slices_of_the_source(spark, workdir, monkeypatch):
     assert sorted(_rows_as_text(wh)) == sorted(map(str, [
         (1, 1, "A", 0), (1, 2, "b", 0), (2, 1, "c", 0), (3, 1, "f", 0), (None, 1, "d", 0), (None, 1, "g", 0), (9, 1, "e", 1),
     ]))
+
+
+SLICED = schema("race BIGINT, k BIGINT, v STRING, part INT")
+
+
+def _sliced(spark, workdir):
+    """A stored table of 40 races in 4 partitions, large enough for small changes to be kept apart."""
+    wh = Warehouse(spark, workdir)
+    wh.declare("t", "x", SLICED, "part")
+    rows = spark.range(20_000).selectExpr("id % 40 AS race", "id AS k", "sha2(string(id), 256) AS v", "int(id % 40 DIV 10) AS part")
+    wh.write(rows, "t", "x", partition_by="part")
+    return wh
+
+
+def _merge_slices(spark, wh, rows, **options):
+    return changes.merge_into(wh, "t", "x", spark.createDataFrame(rows, SLICED), ["race", "k"], partition_by="part",
+                              slice_by="race", **options)
+
+
+def _files(workdir):
+    return sorted(os.path.join(d, f) for d, _, names in os.walk(f"{workdir}/t/x") for f in names if f.endswith(".parquet"))
+
+
+def test_small_merge_leaves_the_partitions_as_they_are(spark, workdir):
+    wh = _sliced(spark, workdir)
+    files = _files(workdir)
+    _merge_slices(spark, wh, [(0, 0, "changed", 0), (39, 7, "new", 3)])
+    _merge_slices(spark, wh, [(0, 40, "later", 0), (50, 1, "new race", 5)])
+    assert _files(workdir) == files
+    expected = [(0, 0, "changed", 0), (0, 40, "later", 0), (39, 7, "new", 3), (50, 1, "new race", 5)]
+    for _ in range(2):
+        assert sorted(tuple(r) for r in wh.read("t", "x").filter("length(v) < 64").collect()) == expected
+        assert wh.count("t", "x") == wh.read("t", "x").select("race", "k").distinct().count() == 20_002
+        wh.settle("t", "x")
+    assert _files(workdir) != files
+    assert wh.partitions("t", "x") == ["0", "1", "2", "3", "5"]
+
+
+def test_settling_removes_a_partition_whose_rows_moved(spark, workdir):
+    wh = _sliced(spark, workdir)
+    _merge_slices(spark, wh, [(60, 1, "a", 7)])
+    wh.settle("t", "x")
+    _merge_slices(spark, wh, [(60, 1, "b", 8)])
+    wh.settle("t", "x")
+    assert [tuple(r) for r in wh.read("t", "x").filter("race = 60").collect()] == [(60, 1, "b", 8)]
+    assert wh.partitions("t", "x") == ["0", "1", "2", "3", "8"]
+
+
+def test_repeated_merge_of_rows_without_a_slice_changes_nothing(spark, workdir):
+    wh = _sliced(spark, workdir)
+    _merge_slices(spark, wh, [(None, 1, "old", 0)])
+    for _ in range(2):
+        _merge_slices(spark, wh, [(None, 1, "again", 0), (3, 3, "again", 0)], written_before=F.col("v") == "again")
+        assert sorted(r.v for r in wh.read("t", "x").filter("length(v) < 64").collect()) == ["again", "again", "old"]
